@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from atelier.operators.joins import broadcast_if_small
+from atelier.operators.joins import is_small
 from atelier.operators.numbering import dense_positions
+from atelier.session import reliable_checkpoint
 
 # The token list is a small fixed vocabulary; a table larger than this is an error.
 MAX_TOKENS = 10_000
@@ -68,15 +69,17 @@ def label_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     numbered = dense_positions(values, ["column", "text", "number"], "_pos")
     starts = numbered.groupBy("column").agg(F.min("_pos").alias("_start"))
     # one row per encoded column
-    return (numbered.join(F.broadcast(starts), "column")
-            .select("column", "text", "number", (F.col("_pos") - F.col("_start")).alias("code")))
+    return reliable_checkpoint(
+        numbered.join(F.broadcast(starts), "column")
+        .select("column", "text", "number", (F.col("_pos") - F.col("_start")).alias("code")))
 
 
 def encode(df: DataFrame, dictionary: DataFrame, columns: Sequence[str],
            keep: Sequence[str] = ()) -> DataFrame:
-    """Replace each of ``columns`` by its code; dictionaries that pass the size
-    check are broadcast, so the rows themselves are never shuffled."""
+    """Replace each of ``columns`` by its code. When the dictionaries pass one
+    size check they are broadcast, so the rows themselves are never shuffled."""
     kinds = {f.name: f.dataType for f in df.schema.fields}
+    small = is_small(dictionary)
     out = df
     for c in columns:
         numeric = isinstance(kinds[c], T.NumericType)
@@ -87,7 +90,7 @@ def encode(df: DataFrame, dictionary: DataFrame, columns: Sequence[str],
         else:
             d = d.select(F.col("text").alias("_v"), F.col("code").alias(f"_code_{c}"))
             key = F.col(c).cast("string")
-        out = (out.withColumn("_v", key).join(broadcast_if_small(d), "_v").drop("_v"))
+        out = out.withColumn("_v", key).join(F.broadcast(d) if small else d, "_v").drop("_v")
     return out.select(*keep, *[F.col(f"_code_{c}").cast("long").alias(c) for c in columns])
 
 

@@ -17,7 +17,7 @@ from atelier.operators.encoding import (
     drop_incomplete, encode, label_dictionary, null_tokens, number_rows, token_list)
 from atelier.operators.sampling import sample_ratings
 from atelier.operators.similarity import similar_items
-from atelier.session import new_run_dir
+from atelier.session import new_run_dir, reliable_checkpoint
 from atelier.sources.item_records import parse_item_lines, read_item_text
 from atelier.sources.ratings import rating_text_lines, write_clustered, write_text
 from atelier.sources.tables import read_table
@@ -81,10 +81,11 @@ def catalog_gender_age_crosstab(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``ItemID`` and the eight codes of every kept row."""
+    """``ItemID`` and the eight codes of every kept row, materialised once because
+    every caller both writes and returns it."""
     enc = _encoded(spark, data_dir)
     ids = number_rows(enc.select("line_no"), "line_no", "ItemID")
-    return enc.join(ids, "line_no").select("ItemID", *FEATURES)
+    return reliable_checkpoint(enc.join(ids, "line_no").select("ItemID", *FEATURES))
 
 
 def catalog_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -117,8 +118,9 @@ def write_encoded(records: DataFrame, out_dir: str) -> str:
 def catalog_prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prepared records, also written as JSON lines with and without ids."""
     out = out_dir or new_run_dir(spark, "catalog_prepare")
-    write_encoded(prepared(spark, data_dir), out)
-    return prepared(spark, data_dir)
+    recs = prepared(spark, data_dir)
+    write_encoded(recs, out)
+    return recs
 
 
 def catalog_encoded_export(spark: SparkSession, data_dir: str,
