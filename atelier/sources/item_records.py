@@ -32,29 +32,56 @@ _JSON_BLANKS = r"^[ \t\r\n]+|[ \t\r\n]+$"
 class ParsedItems:
     """Accepted items as one row per item and the lines set aside.
 
-    ``items`` is materialised in the checkpoint folder on first use: every job
-    reads the parsed catalogue several times (validation, vectors, candidates)
-    and the JSON is then parsed once, with no lineage back to the text.
+    The classified lines and the accepted items are each materialised in the
+    checkpoint folder on first use: every job reads the parsed catalogue
+    several times (validation, vectors, candidates), and the JSON of a line is
+    then parsed exactly once.
     """
 
-    plan: DataFrame       # item_id long, features map<string,double>, line_no long
-    rejects: DataFrame    # line_no long, line string, reason string
-    acceptable: DataFrame  # every line that passes all checks but the duplicate one
+    lines: DataFrame
+    _classified: DataFrame | None = field(default=None, repr=False)
     _items: DataFrame | None = field(default=None, repr=False)
 
+    @property
+    def classified(self) -> DataFrame:
+        if self._classified is None:
+            self._classified = reliable_checkpoint(classify_lines(self.lines))
+        return self._classified
+
+    @property
+    def acceptable(self) -> DataFrame:
+        """Every line that passes all checks but the duplicate one."""
+        return self.classified.where(F.col("reason").isNull()).select("line_no", "item_id", "features")
+
     @property
     def items(self) -> DataFrame:
+        """``item_id, features, line_no``: the lowest acceptable line per item id."""
         if self._items is None:
-            self._items = reliable_checkpoint(self.plan)
+            acceptable = self.acceptable
+            kept = acceptable.groupBy("item_id").agg(F.min("line_no").alias("line_no"))
+            # join on the unique line number, so a repeated item id cannot skew the join
+            self._items = reliable_checkpoint(
+                acceptable.join(kept.select("line_no"), "line_no", "left_semi")
+                .select("item_id", "features", "line_no"))
         return self._items
 
+    @property
+    def rejects(self) -> DataFrame:
+        """``line_no, line, reason`` for every line that is not counted."""
+        hard = self.classified.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+        dup = (self.classified.where(F.col("reason").isNull())
+               .join(self.items.select("line_no"), "line_no", "left_anti")
+               .select("line_no", "line", F.lit("duplicate_id").alias("reason")))
+        return hard.unionByName(dup)
+
     def cells(self) -> DataFrame:
         """One row per (item, feature): the long layout of the accepted items."""
         return self.items.select(
             "item_id", F.explode("features").alias("feature", "value"))
 
 
-def _classified(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """``line_no, line, item_id, reason, features`` for every line (reason null when acceptable)."""
     trimmed = F.regexp_replace(F.col("line"), _JSON_BLANKS, "")
     parsed = lines.select(
         "line_no", "line", trimmed.alias("_trim"),
@@ -96,24 +123,9 @@ def _classified(lines: DataFrame) -> DataFrame:
 
 
 def parse_item_lines(lines: DataFrame) -> ParsedItems:
-    """Classify item record lines (``line_no long, line string``).
-
-    Returns the accepted items (lowest line number per item id), the lines set
-    aside with their reason, and all acceptable lines before duplicates are
-    removed.
-    """
-    classified = _classified(lines)
-    acceptable = classified.where(F.col("reason").isNull()).select("line_no", "item_id", "features")
-    kept = acceptable.groupBy("item_id").agg(F.min("line_no").alias("line_no"))
-    # join on the unique line number, so a repeated item id cannot skew the join
-    items = acceptable.join(kept.select("line_no"), "line_no", "left_semi").select(
-        "item_id", "features", "line_no")
-    duplicates = (acceptable.join(kept.select("line_no"), "line_no", "left_anti")
-                  .select("line_no").withColumn("reason", F.lit("duplicate_id")))
-    hard = classified.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
-    dup_rows = duplicates.join(lines.select("line_no", "line"), "line_no").select(
-        "line_no", "line", "reason")
-    return ParsedItems(plan=items, rejects=hard.unionByName(dup_rows), acceptable=acceptable)
+    """Classify item record lines (``line_no long, line string``); the parsed
+    views are built lazily (see :class:`ParsedItems`)."""
+    return ParsedItems(lines=lines)
 
 
 def item_id_conflicts(parsed: ParsedItems) -> DataFrame:
