@@ -1,7 +1,6 @@
 """Catalogue preparation jobs: raw export to label-coded item records.
 
-The chain follows the preparation notebook: read the export with its
-missing-value tokens as nulls, drop incomplete rows (before any column is
+The chain: read the export with its missing-value tokens as nulls, drop incomplete rows (before any column is
 removed), drop the unused attribute columns, label-encode the eight feature
 columns and number the kept rows 1..N in file order. The encoded catalogue is
 written as JSON lines with and without ids, in the layout the recommender
@@ -171,7 +170,7 @@ def _token_free(column: str) -> str:
 _STRING_RAW = ("gender", "ageGroup", "articleType", "baseColour", "season", "usage", "brandName",
                "articleAttributes", "displayCategories")
 
-# Reference SQL (DuckDB) for the preparation chain, over views named like the tables.
+# SQL (DuckDB) stating what each preparation query returns, over views named like the tables.
 CATALOG_NULL_TOKENS_SQL = (
     "SELECT line_no, sku, "
     + ", ".join(_token_free(c) if c in _STRING_RAW else c for c in RAW_COLUMNS[1:])
