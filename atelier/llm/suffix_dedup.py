@@ -8,10 +8,11 @@ that every refinement doubles the compared depth without reading text again.
 
 Only suffixes that can repeat are sorted. Each string has a smallest hashed
 gram, and neighbouring strings with the same one form a piece of text. Equal
-strings share their gram, so grams that stand in one document only are ruled
-out first, and the other pieces are brought together by gram. Each distinct
-piece travels once per stretch of text, however many documents repeat it, and
-what was found about it is joined back to all its places.
+strings share their gram, so documents are first compared by gram alone: one
+whose pieces with a gram are those of an earlier document repeats them in full,
+and a gram that no other document has needs no further look. What is left, such
+as the ends of shared passages, is one piece per version of the text around a
+gram, however many documents have it; those are brought together and sorted.
 """
 
 from __future__ import annotations
@@ -119,13 +120,6 @@ def _stretches(ids: list, texts: list[bytes]):
             begin, size = end, 0
 
 
-def _distinct(*keys: np.ndarray) -> np.ndarray:
-    """Row numbers of the first of each combination, sorted by the keys given last."""
-    order = np.lexsort(keys)
-    same = np.logical_and.reduce([key[order][1:] == key[order][:-1] for key in keys])
-    return order[np.append(True, ~same)[:len(order)]]
-
-
 def _packed(by: np.ndarray, parts: int, *columns: np.ndarray) -> list[pa.Array]:
     """Rows dealt to ``parts``: each part's number and its share of every column as bytes."""
     order = np.argsort(by, kind="stable")
@@ -139,102 +133,119 @@ def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
 
+def _versions(doc: np.ndarray, gram: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each document's grams once, with a hash of all its pieces that have the gram."""
+    order = np.lexsort((gram, doc))
+    doc, gram, piece = doc[order], gram[order], piece[order]
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (gram[1:] != gram[:-1]))[:len(doc)])
+    version = np.add.reduceat(piece, first) if len(first) else piece
+    return doc[first], gram[first], (_mixed(version) >> _U(32)).astype(np.uint32)
+
+
+def _compared(doc: np.ndarray, gram: np.ndarray, version: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which entries repeat an earlier document's version, and which are the first of
+    several versions."""
+    order = np.lexsort((doc, version, gram))
+    gram, version = gram[order], version[order]
+    same_gram = np.append(False, gram[1:] == gram[:-1])[:len(gram)]
+    repeat = same_gram & np.append(False, version[1:] == version[:-1])[:len(gram)]
+    group = np.cumsum(~same_gram)
+    several = np.bincount(group, weights=~repeat)[group] > 1 if len(group) else repeat
+    back = np.empty(len(order), np.int64)
+    back[order] = np.arange(len(order))
+    return repeat[back], (several & ~repeat)[back]
+
+
 def repeated_grams(texts: DataFrame, parts: int) -> DataFrame:
-    """``part`` of the documents, and packed ``docs`` and ``grams``: which of a
-    document's smallest grams other documents may have as well."""
+    """``part`` of the documents and, packed, ``docs``, ``grams`` and ``whole``: the grams
+    whose pieces repeat an earlier document, as a whole or perhaps to some extent."""
 
     def ask(batches):
         for batch in batches:
             for ids, own in _stretches(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                text, _, _, gram, _ = pieces(own)
-                once = _distinct(text, gram)   # in order of grams
-                doc, gram = ids[text[once]], gram[once]
-                again = np.append(False, gram[1:] == gram[:-1])[:len(gram)]
-                # repeats within the stretch are settled; they go along to any part
-                settled = again | np.append(again[1:], False)[:len(gram)]
-                doc = np.concatenate([doc[~again], doc[settled]])
-                known = np.repeat([False, True], [int((~again).sum()), int(settled.sum())])
-                gram = np.concatenate([gram[~again], gram[settled]])
-                to = np.where(known, doc % parts, (gram % _U(parts)).astype(np.int64))
-                order = np.argsort(doc, kind="stable")
+                text, _, _, gram, piece = pieces(own)
+                doc, gram, version = _versions(ids[text], gram, piece)
+                # what repeats within the stretch is settled and goes along to the document's part
+                settled, _ = _compared(doc, gram, version)
+                to = np.where(settled, doc % parts, (gram % _U(parts)).astype(np.int64))
                 yield pa.RecordBatch.from_arrays(_packed(
-                    to[order], parts, doc[order], (gram >> _U(32)).astype(np.uint32)[order],
-                    known[order]), ["part", "docs", "grams", "known"])
+                    to, parts, doc, (gram >> _U(32)).astype(np.uint32),
+                    np.where(settled, np.uint32(0), version), settled),
+                    ["part", "docs", "grams", "versions", "settled"])
 
     def answer(asked: pa.Table) -> pa.Table:
-        doc, gram = _joined(asked, "docs", np.int64), _joined(asked, "grams", np.uint32)
-        known = _joined(asked, "known", bool)
-        open_ = np.flatnonzero(~known)
-        _, kind, count = np.unique(gram[open_], return_inverse=True, return_counts=True)
-        keep = np.concatenate([np.flatnonzero(known), open_[count[kind] > 1]])
-        return pa.Table.from_arrays(_packed(doc[keep] % parts, parts, doc[keep], gram[keep]),
-                                    ["part", "docs", "grams"])
+        doc, gram, version, settled = (_joined(asked, name, kind) for name, kind in (
+            ("docs", np.int64), ("grams", np.uint32), ("versions", np.uint32), ("settled", bool)))
+        whole, some = settled.copy(), np.zeros(len(doc), bool)
+        open_ = np.flatnonzero(~settled)
+        whole[open_], some[open_] = _compared(doc[open_], gram[open_], version[open_])
+        told = np.flatnonzero(whole | some)
+        return pa.Table.from_arrays(_packed(doc[told] % parts, parts, doc[told], gram[told], whole[told]),
+                                    ["part", "docs", "grams", "whole"])
+
+    return (texts.mapInArrow(ask, "part long, docs binary, grams binary, versions binary, settled binary")
+            .groupBy("part").applyInArrow(answer, "part long, docs binary, grams binary, whole binary"))
+
 
-    return (texts.mapInArrow(ask, "part long, docs binary, grams binary, known binary")
-            .groupBy("part").applyInArrow(answer, "part long, docs binary, grams binary"))
+_PLACES = pa.schema([("doc", pa.int64()), ("start", pa.int64()), ("count", pa.int64())])
+_PIECES = pa.schema([*_PLACES, ("gram", pa.int64()), ("text", pa.binary())])
 
 
 def repeated_pieces(texts: DataFrame, grams: DataFrame) -> DataFrame:
-    """Every piece with a repeated gram: ``doc``, ``start``, ``count``, ``gram``, ``piece``
-    (its hash) and, once for equal ones of a stretch, its ``text``."""
+    """``doc``, ``start`` and ``count`` of strings that repeat, and of pieces still to be
+    compared, which have their ``gram`` and ``text``."""
 
     def find(docs: pa.Table, repeated: pa.Table) -> pa.Table:
-        docs = docs.sort_by("doc_id")
         pair = lambda doc, gram: _mixed(doc.astype(np.uint64) * _U(_POWER) + gram)
-        wanted = np.unique(pair(_joined(repeated, "docs", np.int64), _joined(repeated, "grams", np.uint32)))
+        known = pair(_joined(repeated, "docs", np.int64), _joined(repeated, "grams", np.uint32))
+        order = np.argsort(known)
+        known, whole = np.append(known[order], _U(0)), np.append(_joined(repeated, "whole", bool)[order], False)
         found = [_PIECES.empty_table()]
         for ids, own in _stretches(docs["doc_id"].to_pylist(), docs["text"].to_pylist()):
-            text, start, count, gram, piece = pieces(own)
-            kept = np.flatnonzero(np.isin(pair(ids[text], gram >> _U(32)), wanted))
-            text, start, count, gram, piece = (x[kept] for x in (text, start, count, gram, piece))
-            _, first = np.unique(piece, return_index=True)
-            words: list[bytes | None] = [None] * len(piece)
-            for i in first.tolist():
-                words[i] = own[text[i]][start[i]:start[i] + count[i] + LENGTH - 1]
-            found.append(pa.Table.from_arrays(
-                [pa.array(ids[text]), pa.array(start), pa.array(count), pa.array(gram.view(np.int64)),
-                 pa.array(piece.view(np.int64)), pa.array(words, pa.binary())], schema=_PIECES))
+            text, start, count, gram, _ = pieces(own)
+            wanted = pair(ids[text], gram >> _U(32))
+            at = np.searchsorted(known[:-1], wanted)
+            hit = known[at] == wanted
+            full, some = np.flatnonzero(hit & whole[at]), np.flatnonzero(hit & ~whole[at])
+            if len(full):   # neighbouring pieces as one
+                last = start[full] + count[full]
+                new = np.append(True, (text[full][1:] != text[full][:-1]) | (start[full][1:] != last[:-1]))
+                first = np.flatnonzero(new)
+                found.append(pa.table([
+                    ids[text[full][first]], start[full][first], np.add.reduceat(count[full], first),
+                    pa.nulls(len(first), pa.int64()), pa.nulls(len(first), pa.binary())], schema=_PIECES))
+            words = [own[t][begin:begin + n + LENGTH - 1]
+                     for t, begin, n in zip(*(x[some].tolist() for x in (text, start, count)))]
+            found.append(pa.table([ids[text[some]], start[some], count[some], gram[some].view(np.int64),
+                                   pa.array(words, pa.binary())], schema=_PIECES))
         return pa.concat_tables(found)
 
     return texts.groupBy("part").cogroup(grams.groupBy("part")).applyInArrow(
-        find, "doc long, start long, count long, gram long, piece long, text binary")
-
-
-_PIECES = pa.schema([("doc", pa.int64()), ("start", pa.int64()), ("count", pa.int64()),
-                     ("gram", pa.int64()), ("piece", pa.int64()), ("text", pa.binary())])
-_OWNERS = pa.schema([("piece", pa.int64()), ("first", pa.int64()), ("owners", pa.list_(pa.int64()))])
+        find, "doc long, start long, count long, gram long, text binary")
 
 
-def first_owners(found: DataFrame, parts: int) -> DataFrame:
-    """``piece``, its ``first`` document and, where other pieces share some of its
-    strings, the first document of each string as ``owners``."""
+def repeated_strings(found: DataFrame, parts: int) -> DataFrame:
+    """``doc``, ``start`` and ``count`` of the strings of some pieces that a smaller document has."""
 
     def sort(table: pa.Table) -> pa.Table:
-        doc, gram, piece = (table[name].to_numpy() for name in ("doc", "gram", "piece"))
-        once = np.lexsort((doc, piece, gram))
-        once = once[np.append(True, piece[once][1:] != piece[once][:-1])[:len(once)]]
-        doc, gram, piece = doc[once], gram[once], piece[once]
-        _, kind, n = np.unique(gram, return_inverse=True, return_counts=True)
-        mixed = np.flatnonzero(n[kind] > 1)
-        owners: list[np.ndarray | None] = [None] * len(doc)
-        if len(mixed):
-            words = table["text"].take(pa.array(once[mixed])).to_pylist()
-            classes = string_classes(b"".join(words))
-            sizes = np.array([len(word) for word in words])
-            counts = sizes - LENGTH + 1
-            whose = np.repeat(np.arange(len(words)), counts)
-            at = np.arange(len(whose)) + (np.cumsum(sizes) - sizes - np.cumsum(counts) + counts)[whose]
-            lowest = np.full(len(classes), np.iinfo(np.int64).max)
-            np.minimum.at(lowest, classes[at], doc[mixed][whose])
-            for i, own in zip(mixed.tolist(), np.split(lowest[classes[at]], np.cumsum(counts)[:-1])):
-                if own.min() < doc[i]:
-                    owners[i] = own
-        return pa.Table.from_arrays([pa.array(piece), pa.array(doc), pa.array(owners, pa.list_(pa.int64()))],
-                                    schema=_OWNERS)
-
-    return (found.filter("text is not null")
-            .groupBy(F.pmod("gram", F.lit(parts))).applyInArrow(
-                sort, "piece long, first long, owners array<long>"))
+        doc, start = table["doc"].to_numpy(), table["start"].to_numpy()
+        words = table["text"].to_pylist()
+        classes = string_classes(b"".join(words))
+        sizes = np.array([len(word) for word in words])
+        counts = sizes - LENGTH + 1
+        whose = np.repeat(np.arange(len(words)), counts)
+        offset = np.arange(len(whose)) - (np.cumsum(counts) - counts)[whose]
+        at = offset + (np.cumsum(sizes) - sizes)[whose]
+        lowest = np.full(len(classes), np.iinfo(np.int64).max)
+        np.minimum.at(lowest, classes[at], doc[whose])
+        hit = np.flatnonzero(lowest[classes[at]] < doc[whose])
+        new = np.append(True, (np.diff(hit) != 1) | (np.diff(whose[hit]) != 0))[:len(hit)]
+        first = np.flatnonzero(new)
+        return pa.table([doc[whose[hit[first]]], (start[whose] + offset)[hit[first]],
+                         np.diff(np.append(first, len(hit)))], schema=_PLACES)
+
+    return (found.filter("text is not null").groupBy(F.pmod("gram", F.lit(parts)))
+            .applyInArrow(sort, "doc long, start long, count long"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -250,27 +261,22 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = texts.withColumn("part", F.pmod("doc_id", F.lit(parts)))
     known = texts.filter("doc_id is not null")
     found = stored(repeated_pieces(known, repeated_grams(known.select("doc_id", "text"), parts)), "repeats")
-    covered = (found.drop("text", "gram").join(first_owners(found, parts), "piece")
-               .filter("first < doc or array_min(owners) < doc")
-               .select(F.pmod("doc", F.lit(parts)).alias("part"), "doc", "start", "count",
-                       F.when(F.col("first") >= F.col("doc"), F.col("owners")).alias("owners")))
-
-    def cut(own: pa.Table, repeats: pa.Table) -> pa.Table:
-        repeats = repeats.sort_by("doc")
-        whose = repeats["doc"].to_numpy()
+    places = ["doc", "start", "count"]
+    repeats = (found.filter("text is null").select(places).union(repeated_strings(found, parts))
+               .withColumn("part", F.pmod("doc", F.lit(parts))))
+
+    def cut(own: pa.Table, places: pa.Table) -> pa.Table:
+        places = places.sort_by("doc")
+        whose, first = places["doc"].to_numpy(), places["start"].to_numpy()
+        end = first + places["count"].to_numpy() + LENGTH - 1
         rows = []
         for doc, text in zip(own["doc_id"].to_pylist(), own["text"].to_pylist()):
             edges = np.zeros(len(text) + 1, np.int64)
             if doc is not None:
-                begin, end = np.searchsorted(whose, [doc, doc + 1])
-                mine = repeats.slice(begin, end - begin)
-                for start, count, owners in zip(*(mine[c].to_pylist() for c in ("start", "count", "owners"))):
-                    if start + count + LENGTH - 1 > len(text):
-                        continue   # of another row with this id
-                    at = start + (np.arange(count) if owners is None else
-                                  np.flatnonzero(np.array(owners) < doc))
-                    np.add.at(edges, at, 1)
-                    np.add.at(edges, at + LENGTH, -1)
+                mine = slice(*np.searchsorted(whose, [doc, doc + 1]))
+                # places beyond the text are those of another row with this id
+                np.add.at(edges, np.minimum(first[mine], len(text)), 1)
+                np.add.at(edges, np.minimum(end[mine], len(text)), -1)
             gone = np.cumsum(edges[:-1]) > 0
             kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
             spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
@@ -278,7 +284,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pa.Table.from_arrays([pa.array(list(column), kind.type) for column, kind in zip(
             zip(*rows) if rows else [()] * 5, _KEPT)], schema=_KEPT)
 
-    return (texts.groupBy("part").cogroup(covered.groupBy("part")).applyInArrow(
+    return (texts.groupBy("part").cogroup(repeats.groupBy("part")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
