@@ -22,8 +22,13 @@ def map_sum(m) -> Column:
 
 
 def map_mean(m) -> Column:
-    """Average of the item's own values (absent keys take no part)."""
-    return F.try_divide(map_sum(m), F.size(_c(m)).cast("double"))
+    """Average of the item's own values (absent keys take no part).
+
+    The mean of equal values is exactly that value, so they centre to zeros.
+    """
+    values = F.map_values(_c(m))
+    return (F.when(F.array_min(values) == F.array_max(values), F.array_min(values))
+            .otherwise(F.try_divide(map_sum(m), F.size(_c(m)).cast("double"))))
 
 
 def map_norm(m) -> Column:

@@ -16,19 +16,29 @@ from atelier.functions.ranking import top_k
 from atelier.functions.vectors import map_dot, map_overlap, normalized
 
 
+MAX_ID = 2 ** 63 - 1
+
+
 def parse_item_ref(ref) -> int | None:
     """An item reference given as a number or as text: text is trimmed of spaces
-    and tabs and must then be ASCII digits. Returns None when it does not parse."""
+    and tabs and must then be ASCII digits. Returns None when it does not parse
+    or is larger than any item id."""
     if ref is None or isinstance(ref, bool):
         return None
     if isinstance(ref, int):
-        return ref
+        return ref if abs(ref) <= MAX_ID else None
     text = str(ref).strip(" \t")
     if text and all("0" <= ch <= "9" for ch in text):
-        return int(text)
+        return parse_item_ref(int(text))
     return None
 
 
+def item_id_from_text(text) -> int | None:
+    """The item id whose decimal form is exactly ``text``, so "011" names no item."""
+    number = parse_item_ref(text)
+    return number if str(number) == str(text) else None
+
+
 def pair_stats(vectors: DataFrame, query_id: int | None) -> DataFrame:
     """Every candidate of ``query_id`` with dot, overlap, both norms and similarity.
 

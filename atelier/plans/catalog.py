@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from atelier.operators.encoding import (
     drop_incomplete, encode, label_dictionary, null_tokens, number_rows, token_list)
 from atelier.operators.sampling import sample_ratings
-from atelier.operators.similarity import similar_items
+from atelier.operators.similarity import item_id_from_text, similar_items
 from atelier.session import new_run_dir, reliable_checkpoint
 from atelier.sources.item_records import parse_item_lines, read_item_text
 from atelier.sources.ratings import rating_text_lines, write_clustered, write_text
@@ -142,8 +142,7 @@ def catalog_similar_items(spark: SparkSession, data_dir: str, query: str = "11",
     items to ``query`` by raw cosine, ids as text."""
     out = out_dir or new_run_dir(spark, "catalog_similar_items")
     items = _written_items(spark, data_dir, out)
-    qid = int(query) if str(query).isascii() and str(query).isdigit() else None
-    best = similar_items(items, qid, k, "none")
+    best = similar_items(items, item_id_from_text(query), k, "none")
     return best.select(F.col("query_id").cast("string").alias("query_id"), "rank",
                        F.col("item_id").cast("string").alias("item_id"), "similarity")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.functions.vectors import normalized
-from atelier.operators.similarity import pair_stats, parse_item_ref, similar_items
+from atelier.operators.similarity import item_id_from_text, pair_stats, parse_item_ref, similar_items
 from atelier.sources.item_records import accepted_items
 
 # The query item of the sample similarity request.
@@ -24,9 +24,7 @@ def similar_items_raw_top5(spark: SparkSession, data_dir: str, query: str = str(
                            k: int = 5) -> DataFrame:
     """The five most similar items by raw cosine, with ids as decimal text."""
     items = accepted_items(spark, data_dir).items
-    qid = int(query) if isinstance(query, str) and query.isascii() and query.isdigit() else (
-        query if isinstance(query, int) else None)
-    best = similar_items(items, qid, k, "none")
+    best = similar_items(items, item_id_from_text(query), k, "none")
     return best.select(F.col("query_id").cast("string").alias("query_id"), "rank",
                        F.col("item_id").cast("string").alias("item_id"), "similarity")
 

@@ -67,6 +67,27 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def finished_copy(spark: SparkSession, path: str) -> str | None:
+    """The folder below ``path`` that a write completed, if there is one."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    done = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return min(str(status.getPath().getParent()) for status in done) if done else None
+
+
+def written_once(df, path: str, write) -> str:
+    """Write ``df`` below ``path`` unless an earlier run completed that; return the folder.
+
+    Every attempt has a folder of its own, so what a stopped run left behind is
+    never taken for the whole.
+    """
+    done = finished_copy(df.sparkSession, path)
+    if done is None:
+        done = f"{path}/{uuid.uuid4().hex}"
+        write(df, done)
+    return done
+
+
 def reliable_checkpoint(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -85,9 +85,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     trimmed = F.regexp_replace(F.col("line"), _JSON_BLANKS, "")
     parsed = lines.select(
         "line_no", "line", trimmed.alias("_trim"),
-        F.expr("try_parse_json(line)").alias("_v"))
+        F.expr("try_parse_json(line)").alias("_v"),
+        # the parser ignores what follows a value; inside brackets of both kinds
+        # only a line that is one value and nothing else can be parsed
+        (F.expr("try_parse_json(concat('[', line, ']'))").isNotNull()
+         & F.expr("try_parse_json(concat('{\"v\":', line, '}'))").isNotNull()).alias("_single"))
     is_object = (
-        F.col("_v").isNotNull()
+        F.col("_v").isNotNull() & F.col("_single")
         & F.expr("schema_of_variant(_v)").startswith("OBJECT")
         & F.col("_trim").startswith("{") & F.col("_trim").endswith("}"))
     obj = parsed.select(

@@ -45,10 +45,13 @@ def rating_rejects(ratings: DataFrame, item_ids: DataFrame) -> DataFrame:
 
 def write_clustered(df: DataFrame, path: str, key: str = "user_id",
                     partitions: int | None = None, mode: str = "errorifexists") -> None:
-    """Write parquet range-clustered on ``key``: each file covers one key range,
-    sorted inside, so a filter on one shopper prunes files and row groups."""
+    """Write parquet range-clustered on ``key`` and then ``item_id``.
+
+    Each file covers one range, sorted inside, so a filter on one shopper prunes
+    files and row groups; a shopper with very many ratings is split over files.
+    """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, key).sortWithinPartitions(key)
+    (df.repartitionByRange(n, key, "item_id").sortWithinPartitions(key, "item_id")
      .write.mode(mode).parquet(path))
 
 

@@ -25,6 +25,7 @@ from atelier.functions.ranking import top_k_per_group
 from atelier.operators.blocked import blocked_top_k
 from atelier.operators.joins import broadcast_if_small
 from atelier.operators.recommend import weighted_history
+from atelier.session import finished_copy, written_once
 from atelier.sources.ratings import RATING_MAX, RATING_MIN, rating_reason, write_clustered
 
 EVENT_COLUMNS = ("event_id", "user_id", "item_id", "rating", "event_time", "arrival_time")
@@ -98,7 +99,8 @@ def classify_events(events: DataFrame, item_ids: DataFrame) -> DataFrame:
 def daily_counts(events: DataFrame) -> DataFrame:
     """Per UTC day of event_time (null day for null times): events, valid, late."""
     late = F.col("arrival_time") > F.col("event_time") + F.expr(LATE_AFTER)
-    return events.groupBy(F.to_date("event_time").alias("day")).agg(
+    return events.groupBy(F.date_from_unix_date(
+            F.floor(F.unix_seconds("event_time") / 86_400).cast("int")).alias("day")).agg(
         F.count("*").alias("n_events"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
         F.count(F.when(F.col("event_time").isNotNull() & late, 1)).alias("n_late"))
@@ -112,8 +114,8 @@ def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def run_event_feed(spark: SparkSession, source: str, item_ids: DataFrame,
-                   stored_valid: DataFrame, out: str,
+def run_event_feed(spark: SparkSession, source: str, item_ids: DataFrame | None,
+                   stored_valid: DataFrame | None, out: str,
                    max_files_per_trigger: int | None = None) -> None:
     """Process the rating-event feed into ``out``:
 
@@ -121,21 +123,25 @@ def run_event_feed(spark: SparkSession, source: str, item_ids: DataFrame,
     (per-day partial counts of each batch's new events) and ``ratings`` (the
     valid stored ratings followed by every valid new event, each batch
     clustered by user). Safe to rerun with the same ``out``: it resumes from
-    its checkpoint.
+    its checkpoint. Without ``stored_valid`` no ratings are written, and
+    without ``item_ids`` events are only deduplicated.
     """
-    ids = item_ids.select("item_id")
-    write_clustered(stored_valid.select("user_id", "item_id", "rating"),
-                    f"{out}/ratings/part=stored", mode="ignore")
+    if stored_valid is not None:
+        written_once(stored_valid.select("user_id", "item_id", "rating"), f"{out}/stored", write_clustered)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_events(spark, batch, batch_id, out)
-        classified = classify_events(fresh, ids)
+        if item_ids is None:
+            return
+        classified = classify_events(fresh, item_ids)
         (classified.where(F.col("reason").isNotNull()).select("event_id", "reason")
          .write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}"))
         daily_counts(classified).write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+        if stored_valid is None:
+            return
         valid = classified.where(F.col("reason").isNull()).select(
             "user_id", "item_id", F.col("rating").cast("int").alias("rating"))
-        write_clustered(valid, f"{out}/ratings/part=events-{batch_id:09d}", mode="overwrite")
+        write_clustered(valid, f"{out}/ratings/batch={batch_id}", mode="overwrite")
 
     run_stream(table_stream(spark, source, max_files_per_trigger), handle, f"{out}/_checkpoint")
 
@@ -153,7 +159,18 @@ def total_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def appended_ratings(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/ratings").select("user_id", "item_id", "rating")
+    """The stored ratings and every valid new event."""
+    return ratings_by_origin(spark, out).drop("fresh")
+
+
+def ratings_by_origin(spark: SparkSession, out: str) -> DataFrame:
+    """Stored ratings and valid new events; ``fresh`` is true for the events."""
+    stored = spark.read.parquet(finished_copy(spark, f"{out}/stored"))
+    ratings = stored.select("user_id", "item_id", "rating", F.lit(False).alias("fresh"))
+    if not _exists(spark, f"{out}/ratings"):   # there was no batch yet
+        return ratings
+    events = spark.read.parquet(f"{out}/ratings")
+    return ratings.union(events.select("user_id", "item_id", "rating", F.lit(True)))
 
 
 def event_recommendations(events: DataFrame, vectors: DataFrame, stored_valid: DataFrame,
