@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from atelier.llm.common import read
 
-SHARD_VECTORS = 16_384
+SHARD_VECTORS = 4_096
 BLOCK_QUERIES = 4_096
 PAGE = 512   # entries of a leaf, at most
 FANOUT = 16
