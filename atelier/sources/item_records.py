@@ -86,10 +86,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.select(
         "line_no", "line", trimmed.alias("_trim"),
         F.expr("try_parse_json(line)").alias("_v"),
-        # the parser ignores what follows a value; inside brackets of both kinds
-        # only a line that is one value and nothing else can be parsed
-        (F.expr("try_parse_json(concat('[', line, ']'))").isNotNull()
-         & F.expr("try_parse_json(concat('{\"v\":', line, '}'))").isNotNull()).alias("_single"))
+        # the parser ignores what follows a value; where a brace closes before the
+        # end, brackets of both kinds tell if the line is one value and nothing else
+        F.when(F.instr(trimmed, "}") == F.length(trimmed), True).otherwise(
+            F.expr("try_parse_json(concat('[', line, ']'))").isNotNull()
+            & F.expr("try_parse_json(concat('{\"v\":', line, '}'))").isNotNull()).alias("_single"))
     is_object = (
         F.col("_v").isNotNull() & F.col("_single")
         & F.expr("schema_of_variant(_v)").startswith("OBJECT")
