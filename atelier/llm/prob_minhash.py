@@ -184,7 +184,7 @@ def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
 def _likeness(a: np.ndarray, b: np.ndarray) -> tuple[float, int]:
     """Similarity of two sorted multisets, and how many distinct items of a are not in b."""
     if (a[1:] == a[:-1]).any() or (b[1:] == b[:-1]).any():
-        return probability_jaccard(a, b), len(np.setdiff1d(a, b))
+        return round(probability_jaccard(a, b), 12), len(np.setdiff1d(a, b))   # a tie with the threshold counts
     merged = np.sort(np.concatenate([a, b]), kind="stable")
     shared = int(np.count_nonzero(merged[1:] == merged[:-1]))
     return shared / (len(merged) - shared), len(a) - shared
@@ -341,7 +341,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         links = keep(_compared(keep(pairs.distinct()), sets).filter(F.col("similarity") >= threshold).select("a", "b"))
         labels = _relabelled(labels, links)
         rows = rows.drop("label").join(hubs.select("key", "doc"), ["key", "doc"], "left_anti")
-        shares *= 8
+        shares *= 32
     classes = firsts.select("doc_id", "first").join(
         labels.withColumnRenamed("doc", "first"), "first", "left").groupBy("doc_id").agg(
         F.min(F.coalesce("label", "first")).alias("class_id"))

@@ -195,6 +195,14 @@ def test_repeats_equal_brute_force(spark):
         assert (r.n_removed, r.n_spans) == (sum(gone), sum(map(bool, bytes(gone).split(b"\0"))))
 
 
+def test_near_duplicates_at_the_threshold(spark):
+    """Eight of ten shingles in common are enough, also when words repeat."""
+    words = [f"word{i}" for i in range(14)]
+    texts = [" ".join(words[:12]), " ".join(words), "other " * 12, "other " * 14]
+    got = {r.doc_id: r.class_id for r in prob_minhash.near_duplicates(documents(spark, texts)).collect()}
+    assert got == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
 def test_near_duplicates_equal_all_pairs(spark, texts):
     bags = []
     for text in texts:
