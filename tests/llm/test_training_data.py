@@ -196,7 +196,7 @@ def test_repeats_equal_brute_force(spark):
 
 
 def test_near_duplicates_at_the_threshold(spark):
-    """Eight of ten shingles in common are enough, also when words repeat."""
+    """Eight of ten shingles in common are enough; how long one word repeats makes no difference."""
     words = [f"word{i}" for i in range(14)]
     texts = [" ".join(words[:12]), " ".join(words), "other " * 12, "other " * 14]
     got = {r.doc_id: r.class_id for r in prob_minhash.near_duplicates(documents(spark, texts)).collect()}
