@@ -133,44 +133,55 @@ def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
 
-def _versions(doc: np.ndarray, gram: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each document's grams once, with a hash of all its pieces that have the gram."""
-    order = np.lexsort((gram, doc))
-    doc, gram, piece = doc[order], gram[order], piece[order]
-    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (gram[1:] != gram[:-1]))[:len(doc)])
-    version = np.add.reduceat(piece, first) if len(first) else piece
-    return doc[first], gram[first], (_mixed(version) >> _U(32)).astype(np.uint32)
+def _versions(text: np.ndarray, gram: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's grams once: a piece that has it and a hash of all its pieces that do;
+    then the number of every piece's gram in this list."""
+    order = np.lexsort((gram, text))
+    new = np.append(True, (np.diff(text[order]) != 0) | (np.diff(gram[order]) != 0))[:len(order)]
+    first = np.flatnonzero(new)
+    version = np.add.reduceat(piece[order], first) if len(first) else piece
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[first], (_mixed(version) >> _U(32)).astype(np.uint32), which
+
+
+def _key(doc: np.ndarray, gram: np.ndarray, version: np.ndarray) -> np.ndarray:
+    """One number for a document's version of the text around a gram."""
+    return _mixed(_mixed(doc.astype(np.uint64) * _U(_POWER) + gram) * _U(_POWER) + version)
 
 
 def _compared(doc: np.ndarray, gram: np.ndarray, version: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Which entries repeat an earlier document's version, and which are the first of
+    """Which entries repeat a smaller document's version, and which are the first of
     several versions."""
     order = np.lexsort((doc, version, gram))
-    gram, version = gram[order], version[order]
-    same_gram = np.append(False, gram[1:] == gram[:-1])[:len(gram)]
-    repeat = same_gram & np.append(False, version[1:] == version[:-1])[:len(gram)]
-    group = np.cumsum(~same_gram)
-    several = np.bincount(group, weights=~repeat)[group] > 1 if len(group) else repeat
+    doc, gram, version = doc[order], gram[order], version[order]
+    new_gram = np.append(True, gram[1:] != gram[:-1])[:len(gram)]
+    first = new_gram | np.append(True, version[1:] != version[:-1])[:len(gram)]
+    # a row that occurs twice is no repeat of itself
+    repeat = doc > doc[np.maximum.accumulate(np.where(first, np.arange(len(doc)), 0))]
+    group = np.cumsum(new_gram)
+    several = np.bincount(group, weights=first)[group] > 1 if len(group) else first
     back = np.empty(len(order), np.int64)
     back[order] = np.arange(len(order))
-    return repeat[back], (several & ~repeat)[back]
+    return repeat[back], (several & first)[back]
 
 
 def repeated_grams(texts: DataFrame, parts: int) -> DataFrame:
-    """``part`` of the documents and, packed, ``docs``, ``grams`` and ``whole``: the grams
-    whose pieces repeat an earlier document, as a whole or perhaps to some extent."""
+    """``part`` of the documents and, packed, ``keys`` and ``whole``: the versions that
+    repeat an earlier document, as a whole or perhaps to some extent."""
 
     def ask(batches):
         for batch in batches:
             for ids, own in _stretches(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 text, _, _, gram, piece = pieces(own)
-                doc, gram, version = _versions(ids[text], gram, piece)
+                one, version, _ = _versions(text, gram, piece)
+                doc, gram = ids[text[one]], gram[one]
                 # what repeats within the stretch is settled and goes along to the document's part
                 settled, _ = _compared(doc, gram, version)
                 to = np.where(settled, doc % parts, (gram % _U(parts)).astype(np.int64))
                 yield pa.RecordBatch.from_arrays(_packed(
                     to, parts, doc, (gram >> _U(32)).astype(np.uint32),
-                    np.where(settled, np.uint32(0), version), settled),
+                    version, settled),
                     ["part", "docs", "grams", "versions", "settled"])
 
     def answer(asked: pa.Table) -> pa.Table:
@@ -180,30 +191,33 @@ def repeated_grams(texts: DataFrame, parts: int) -> DataFrame:
         open_ = np.flatnonzero(~settled)
         whole[open_], some[open_] = _compared(doc[open_], gram[open_], version[open_])
         told = np.flatnonzero(whole | some)
-        return pa.Table.from_arrays(_packed(doc[told] % parts, parts, doc[told], gram[told], whole[told]),
-                                    ["part", "docs", "grams", "whole"])
+        return pa.Table.from_arrays(_packed(
+            doc[told] % parts, parts, _key(doc[told], gram[told], version[told]), whole[told]),
+            ["part", "keys", "whole"])
 
     return (texts.mapInArrow(ask, "part long, docs binary, grams binary, versions binary, settled binary")
-            .groupBy("part").applyInArrow(answer, "part long, docs binary, grams binary, whole binary"))
+            .groupBy("part").applyInArrow(answer, "part long, keys binary, whole binary"))
 
 
-_PLACES = pa.schema([("doc", pa.int64()), ("start", pa.int64()), ("count", pa.int64())])
+_PLACES = pa.schema([(name, pa.int64()) for name in ("doc", "row", "start", "count")])
 _PIECES = pa.schema([*_PLACES, ("gram", pa.int64()), ("text", pa.binary())])
 
 
 def repeated_pieces(texts: DataFrame, grams: DataFrame) -> DataFrame:
-    """``doc``, ``start`` and ``count`` of strings that repeat, and of pieces still to be
-    compared, which have their ``gram`` and ``text``."""
+    """``doc``, ``row``, ``start`` and ``count`` of strings that repeat, and of pieces still
+    to be compared, which have their ``gram`` and ``text``."""
 
     def find(docs: pa.Table, repeated: pa.Table) -> pa.Table:
-        pair = lambda doc, gram: _mixed(doc.astype(np.uint64) * _U(_POWER) + gram)
-        known = pair(_joined(repeated, "docs", np.int64), _joined(repeated, "grams", np.uint32))
+        known = _joined(repeated, "keys", np.uint64)
         order = np.argsort(known)
         known, whole = np.append(known[order], _U(0)), np.append(_joined(repeated, "whole", bool)[order], False)
         found = [_PIECES.empty_table()]
+        done = 0
         for ids, own in _stretches(docs["doc_id"].to_pylist(), docs["text"].to_pylist()):
-            text, start, count, gram, _ = pieces(own)
-            wanted = pair(ids[text], gram >> _U(32))
+            rows, done = docs["row"][done:done + len(ids)].to_numpy(), done + len(ids)
+            text, start, count, gram, piece = pieces(own)
+            one, version, which = _versions(text, gram, piece)
+            wanted = _key(ids[text[one]], gram[one] >> _U(32), version)[which]
             at = np.searchsorted(known[:-1], wanted)
             hit = known[at] == wanted
             full, some = np.flatnonzero(hit & whole[at]), np.flatnonzero(hit & ~whole[at])
@@ -212,23 +226,23 @@ def repeated_pieces(texts: DataFrame, grams: DataFrame) -> DataFrame:
                 new = np.append(True, (text[full][1:] != text[full][:-1]) | (start[full][1:] != last[:-1]))
                 first = np.flatnonzero(new)
                 found.append(pa.table([
-                    ids[text[full][first]], start[full][first], np.add.reduceat(count[full], first),
+                    ids[text[full][first]], rows[text[full][first]], start[full][first], np.add.reduceat(count[full], first),
                     pa.nulls(len(first), pa.int64()), pa.nulls(len(first), pa.binary())], schema=_PIECES))
             words = [own[t][begin:begin + n + LENGTH - 1]
                      for t, begin, n in zip(*(x[some].tolist() for x in (text, start, count)))]
-            found.append(pa.table([ids[text[some]], start[some], count[some], gram[some].view(np.int64),
+            found.append(pa.table([ids[text[some]], rows[text[some]], start[some], count[some], gram[some].view(np.int64),
                                    pa.array(words, pa.binary())], schema=_PIECES))
         return pa.concat_tables(found)
 
     return texts.groupBy("part").cogroup(grams.groupBy("part")).applyInArrow(
-        find, "doc long, start long, count long, gram long, text binary")
+        find, "doc long, row long, start long, count long, gram long, text binary")
 
 
 def repeated_strings(found: DataFrame, parts: int) -> DataFrame:
-    """``doc``, ``start`` and ``count`` of the strings of some pieces that a smaller document has."""
+    """``doc``, ``row``, ``start`` and ``count`` of the strings of some pieces that a smaller document has."""
 
     def sort(table: pa.Table) -> pa.Table:
-        doc, start = table["doc"].to_numpy(), table["start"].to_numpy()
+        doc, row, start = (table[name].to_numpy() for name in ("doc", "row", "start"))
         words = table["text"].to_pylist()
         classes = string_classes(b"".join(words))
         sizes = np.array([len(word) for word in words])
@@ -241,11 +255,11 @@ def repeated_strings(found: DataFrame, parts: int) -> DataFrame:
         hit = np.flatnonzero(lowest[classes[at]] < doc[whose])
         new = np.append(True, (np.diff(hit) != 1) | (np.diff(whose[hit]) != 0))[:len(hit)]
         first = np.flatnonzero(new)
-        return pa.table([doc[whose[hit[first]]], (start[whose] + offset)[hit[first]],
+        return pa.table([doc[whose[hit[first]]], row[whose[hit[first]]], (start[whose] + offset)[hit[first]],
                          np.diff(np.append(first, len(hit)))], schema=_PLACES)
 
     return (found.filter("text is not null").groupBy(F.pmod("gram", F.lit(parts)))
-            .applyInArrow(sort, "doc long, start long, count long"))
+            .applyInArrow(sort, "doc long, row long, start long, count long"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -258,25 +272,26 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = id_and_text(docs).withColumn("text", F.col("text").cast("binary"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = _prime_from(size // GROUP_BYTES + 1)   # ids at regular distances spread as well
-    texts = texts.withColumn("part", F.pmod("doc_id", F.lit(parts)))
+    # rows with one id can have different texts, each with repeats of its own
+    texts = (texts.withColumn("part", F.pmod("doc_id", F.lit(parts)))
+             .withColumn("row", F.xxhash64("doc_id", "text")))
     known = texts.filter("doc_id is not null")
     found = stored(repeated_pieces(known, repeated_grams(known.select("doc_id", "text"), parts)), "repeats")
-    places = ["doc", "start", "count"]
+    places = ["doc", "row", "start", "count"]
     repeats = (found.filter("text is null").select(places).union(repeated_strings(found, parts))
                .withColumn("part", F.pmod("doc", F.lit(parts))))
 
     def cut(own: pa.Table, places: pa.Table) -> pa.Table:
-        places = places.sort_by("doc")
-        whose, first = places["doc"].to_numpy(), places["start"].to_numpy()
+        places = places.sort_by("row")
+        whose, first = places["row"].to_numpy(), places["start"].to_numpy()
         end = first + places["count"].to_numpy() + LENGTH - 1
         rows = []
-        for doc, text in zip(own["doc_id"].to_pylist(), own["text"].to_pylist()):
+        for doc, row, text in zip(*(own[name].to_pylist() for name in ("doc_id", "row", "text"))):
             edges = np.zeros(len(text) + 1, np.int64)
             if doc is not None:
-                mine = slice(*np.searchsorted(whose, [doc, doc + 1]))
-                # places beyond the text are those of another row with this id
-                np.add.at(edges, np.minimum(first[mine], len(text)), 1)
-                np.add.at(edges, np.minimum(end[mine], len(text)), -1)
+                mine = slice(np.searchsorted(whose, row), np.searchsorted(whose, row, side="right"))
+                np.add.at(edges, first[mine], 1)
+                np.add.at(edges, end[mine], -1)
             gone = np.cumsum(edges[:-1]) > 0
             kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
             spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())

@@ -195,6 +195,15 @@ def test_repeats_equal_brute_force(spark):
         assert (r.n_removed, r.n_spans) == (sum(gone), sum(map(bool, bytes(gone).split(b"\0"))))
 
 
+def test_rows_that_share_an_id_keep_what_no_smaller_document_has(spark):
+    rng = random.Random(6)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (2, b), (4, c), (1, a), (2, c), (3, b + a), (4, c)]
+    apart = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in suffix_dedup.without_repeats(apart).collect())
+    assert kept == sorted([(1, a), (1, a), (2, b), (2, c), (3, ""), (4, ""), (4, "")])
+
+
 def test_near_duplicates_at_the_threshold(spark):
     """Eight of ten shingles in common are enough; how long one word repeats makes no difference."""
     words = [f"word{i}" for i in range(14)]
