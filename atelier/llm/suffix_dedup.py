@@ -142,7 +142,7 @@ def _versions(text: np.ndarray, gram: np.ndarray, piece: np.ndarray) -> tuple[np
     version = np.add.reduceat(piece[order], first) if len(first) else piece
     which = np.empty(len(order), np.int64)
     which[order] = np.cumsum(new) - 1
-    return order[first], (_mixed(version) >> _U(32)).astype(np.uint32), which
+    return order[first], _mixed(version), which
 
 
 def _key(doc: np.ndarray, gram: np.ndarray, version: np.ndarray) -> np.ndarray:
@@ -176,24 +176,25 @@ def repeated_grams(texts: DataFrame, parts: int) -> DataFrame:
                 text, _, _, gram, piece = pieces(own)
                 one, version, _ = _versions(text, gram, piece)
                 doc, gram = ids[text[one]], gram[one]
-                # what repeats within the stretch is settled and goes along to the document's part
+                # what repeats within the stretch is settled: its key goes to the document's part
                 settled, _ = _compared(doc, gram, version)
                 to = np.where(settled, doc % parts, (gram % _U(parts)).astype(np.int64))
                 yield pa.RecordBatch.from_arrays(_packed(
-                    to, parts, doc, (gram >> _U(32)).astype(np.uint32),
-                    version, settled),
+                    to, parts, np.where(settled, 0, doc), np.where(settled, _key(doc, gram, version), gram),
+                    np.where(settled, _U(0), version), settled),
                     ["part", "docs", "grams", "versions", "settled"])
 
     def answer(asked: pa.Table) -> pa.Table:
         doc, gram, version, settled = (_joined(asked, name, kind) for name, kind in (
-            ("docs", np.int64), ("grams", np.uint32), ("versions", np.uint32), ("settled", bool)))
-        whole, some = settled.copy(), np.zeros(len(doc), bool)
-        open_ = np.flatnonzero(~settled)
-        whole[open_], some[open_] = _compared(doc[open_], gram[open_], version[open_])
+            ("docs", np.int64), ("grams", np.uint64), ("versions", np.uint64), ("settled", bool)))
+        known = gram[settled]
+        doc, gram, version = doc[~settled], gram[~settled], version[~settled]
+        whole, some = _compared(doc, gram, version)
         told = np.flatnonzero(whole | some)
         return pa.Table.from_arrays(_packed(
-            doc[told] % parts, parts, _key(doc[told], gram[told], version[told]), whole[told]),
-            ["part", "keys", "whole"])
+            np.append(np.full(len(known), asked["part"][0].as_py()), doc[told] % parts), parts,
+            np.append(known, _key(doc[told], gram[told], version[told])),
+            np.append(np.ones(len(known), bool), whole[told])), ["part", "keys", "whole"])
 
     return (texts.mapInArrow(ask, "part long, docs binary, grams binary, versions binary, settled binary")
             .groupBy("part").applyInArrow(answer, "part long, keys binary, whole binary"))
@@ -217,7 +218,7 @@ def repeated_pieces(texts: DataFrame, grams: DataFrame) -> DataFrame:
             rows, done = docs["row"][done:done + len(ids)].to_numpy(), done + len(ids)
             text, start, count, gram, piece = pieces(own)
             one, version, which = _versions(text, gram, piece)
-            wanted = _key(ids[text[one]], gram[one] >> _U(32), version)[which]
+            wanted = _key(ids[text[one]], gram[one], version)[which]
             at = np.searchsorted(known[:-1], wanted)
             hit = known[at] == wanted
             full, some = np.flatnonzero(hit & whole[at]), np.flatnonzero(hit & ~whole[at])

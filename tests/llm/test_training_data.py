@@ -204,6 +204,22 @@ def test_rows_that_share_an_id_keep_what_no_smaller_document_has(spark):
     assert kept == sorted([(1, a), (1, a), (2, b), (2, c), (3, ""), (4, ""), (4, "")])
 
 
+def test_long_documents_lose_only_what_is_copied(spark):
+    rng = random.Random(7)
+    copied, own = ([rng.randbytes(100).hex() for _ in range(15_000)] for _ in range(2))
+    rows = [(1, "\n".join(copied)), (2, "".join(f"{c}\t{o}\t" for c, o in zip(copied, own)))]
+    kept = {r.doc_id: bytes(r.kept).decode() for r in suffix_dedup.without_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept[1] == rows[0][1]
+    assert kept[2] == "".join(f"\t{o}\t" for o in own)
+
+
+def test_many_surroundings_of_one_passage_are_told_apart(spark):
+    passage = prose(random.Random(8), 40).replace("é", "e")[:44]
+    docs = spark.range(300_000).selectExpr("id AS doc_id", f"concat('{passage}', lpad(hex(id), 6, '0')) AS text")
+    assert suffix_dedup.without_repeats(docs).filter("n_removed > 0").count() == 0
+
+
 def test_near_duplicates_at_the_threshold(spark):
     """Eight of ten shingles in common are enough; how long one word repeats makes no difference."""
     words = [f"word{i}" for i in range(14)]
