@@ -13,13 +13,15 @@ whose pieces with a gram are those of an earlier document repeats them in full,
 and a gram that no other document has needs no further look. What is left, such
 as the ends of shared passages, is one piece per version of the text around a
 gram, however many documents have it; those are brought together and sorted.
+Where a gram has too many of them for one task, shares of them are sorted apart,
+and the first of each string in every share are compared in the end.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.llm.common import id_and_text, read, stored
@@ -239,13 +241,29 @@ def repeated_pieces(texts: DataFrame, grams: DataFrame) -> DataFrame:
         find, "doc long, row long, start long, count long, gram long, text binary")
 
 
-def repeated_strings(found: DataFrame, parts: int) -> DataFrame:
+def dealt_pieces(found: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """Pieces still to be compared with the ``part`` that sorts them, about ``group_bytes``
+    at most, and the number of ``shares`` of their gram if it is too much for one part."""
+    open_ = found.filter("text is not null")
+    size = F.sum(F.octet_length("text"))
+    parts = F.lit((open_.agg(size).first()[0] or 0) * 2 // group_bytes + 1)
+    share = group_bytes / 4
+    # at most four rows per group_bytes of pieces
+    crowded = open_.groupBy("gram").agg(F.ceil(size / share).alias("shares")).filter("shares > 1")
+    which = F.coalesce(F.pmod(F.xxhash64("row", "start"), "shares"), F.lit(0))
+    return (open_.join(F.broadcast(crowded), "gram", "left")
+            .withColumn("part", F.pmod(F.pmod("gram", parts) + which, parts)))
+
+
+def repeated_strings(dealt: DataFrame) -> DataFrame:
     """``doc``, ``row``, ``start`` and ``count`` of the strings of some pieces that a smaller document has."""
 
     def sort(table: pa.Table) -> pa.Table:
         doc, row, start = (table[name].to_numpy() for name in ("doc", "row", "start"))
+        split = table["shares"].is_valid().to_numpy()
         words = table["text"].to_pylist()
-        classes = string_classes(b"".join(words))
+        line = b"".join(words)
+        classes = string_classes(line)
         sizes = np.array([len(word) for word in words])
         counts = sizes - LENGTH + 1
         whose = np.repeat(np.arange(len(words)), counts)
@@ -253,33 +271,58 @@ def repeated_strings(found: DataFrame, parts: int) -> DataFrame:
         at = offset + (np.cumsum(sizes) - sizes)[whose]
         lowest = np.full(len(classes), np.iinfo(np.int64).max)
         np.minimum.at(lowest, classes[at], doc[whose])
-        hit = np.flatnonzero(lowest[classes[at]] < doc[whose])
+        late = lowest[classes[at]] < doc[whose]
+        hit = np.flatnonzero(late)
         new = np.append(True, (np.diff(hit) != 1) | (np.diff(whose[hit]) != 0))[:len(hit)]
         first = np.flatnonzero(new)
-        return pa.table([doc[whose[hit[first]]], row[whose[hit[first]]], (start[whose] + offset)[hit[first]],
-                         np.diff(np.append(first, len(hit)))], schema=_PLACES)
+        repeats = _sorted(doc[whose[hit[first]]], row[whose[hit[first]]], np.arange(len(first)),
+                          (start[whose] + offset)[hit[first]], np.diff(np.append(first, len(hit))),
+                          [None] * len(first))
+        # another share may have these strings in a smaller document
+        rest = np.flatnonzero(~late & split[whose])
+        rest = rest[np.lexsort((row[whose[rest]], classes[at[rest]]))]
+        new = np.append(True, (np.diff(classes[at[rest]]) != 0) | (np.diff(row[whose[rest]]) != 0))[:len(rest)]
+        first = np.flatnonzero(new)
+        one = rest[first]
+        return pa.concat_tables([repeats, _sorted(
+            doc[whose[one]], row[whose[one]], first, (start[whose] + offset)[rest], np.ones(len(one), np.int64),
+            [line[begin:begin + LENGTH] for begin in at[one].tolist()])])
+
+    found = stored(dealt.groupBy("part").applyInArrow(
+        sort, "doc long, row long, starts array<long>, count long, text binary"), "repeats")
+    # no more rows per string than its gram has shares, but for rows with one id
+    lowest = F.min("doc").over(Window.partitionBy("text"))
+    late = found.filter("text is not null").withColumn("lowest", lowest).filter("lowest < doc")
+    return (found.filter("text is null").union(late.drop("lowest"))
+            .select("doc", "row", F.explode("starts").alias("start"), "count"))
+
 
-    return (found.filter("text is not null").groupBy(F.pmod("gram", F.lit(parts)))
-            .applyInArrow(sort, "doc long, row long, start long, count long"))
+def _sorted(doc: np.ndarray, row: np.ndarray, first: np.ndarray, starts: np.ndarray, count: np.ndarray,
+            text: list) -> pa.Table:
+    """Strings with all their ``starts`` in a row, of which each has those from ``first`` on."""
+    return pa.table({"doc": doc, "row": row, "starts": pa.ListArray.from_arrays(
+        pa.array(np.append(first, len(starts)), pa.int32()), pa.array(starts, pa.int64())),
+        "count": count, "text": pa.array(text, pa.binary())})
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes that stay).
 
     Repeats are judged on the texts as given, and matches never cross documents.
     Null texts count as empty. Rows with a null ``doc_id`` come back untouched;
     rows that share a ``doc_id`` are one document when it comes to who was first.
+    A task reads about ``group_bytes`` of text at a time.
     """
     texts = id_and_text(docs).withColumn("text", F.col("text").cast("binary"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = _prime_from(size // GROUP_BYTES + 1)   # ids at regular distances spread as well
+    parts = _prime_from(size // group_bytes + 1)   # ids at regular distances spread as well
     # rows with one id can have different texts, each with repeats of its own
     texts = (texts.withColumn("part", F.pmod("doc_id", F.lit(parts)))
              .withColumn("row", F.xxhash64("doc_id", "text")))
     known = texts.filter("doc_id is not null")
     found = stored(repeated_pieces(known, repeated_grams(known.select("doc_id", "text"), parts)), "repeats")
     places = ["doc", "row", "start", "count"]
-    repeats = (found.filter("text is null").select(places).union(repeated_strings(found, parts))
+    repeats = (found.filter("text is null").select(places).union(repeated_strings(dealt_pieces(found, group_bytes)))
                .withColumn("part", F.pmod("doc", F.lit(parts))))
 
     def cut(own: pa.Table, places: pa.Table) -> pa.Table:

@@ -173,7 +173,8 @@ def test_license_notices_with_errors(spark):
     assert [(p.label, p.start) for p in got[5].phrases] == [("gpl", 1)]
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("group_bytes", [suffix_dedup.GROUP_BYTES, 6_000])
+def test_repeats_equal_brute_force(spark, group_bytes):
     rng = random.Random(5)
     parts = ["".join(rng.choice("abcd é") for _ in range(rng.randrange(30, 300))) for _ in range(20)]
     parts += ["x" * 80, "ab" * 60, "x" * 55]
@@ -185,7 +186,7 @@ def test_repeats_equal_brute_force(spark):
         for at in range(len(text) - n + 1):
             first.setdefault(text[at:at + n], doc)
     df = spark.createDataFrame([*made.items(), (1000, None)], "doc_id long, text string")
-    for r in suffix_dedup.without_repeats(df).collect():
+    for r in suffix_dedup.without_repeats(df, group_bytes).collect():
         text = made.get(r.doc_id, "").encode()
         gone = bytearray(len(text))
         for at in range(len(text) - n + 1):
@@ -220,6 +221,13 @@ def test_many_surroundings_of_one_passage_are_told_apart(spark):
     assert suffix_dedup.without_repeats(docs).filter("n_removed > 0").count() == 0
 
 
+def test_pieces_around_one_gram_are_split(spark):
+    found = spark.range(4_000).selectExpr(
+        "id AS doc", "id AS row", "0L AS start", "31L AS count", "5L AS gram", "CAST(repeat('x', 80) AS BINARY) AS text")
+    groups = suffix_dedup.dealt_pieces(found, 40_000).groupBy("part").sum("count").collect()
+    assert max(row[1] for row in groups) / 31 * 80 <= 40_000
+
+
 def test_near_duplicates_at_the_threshold(spark):
     """Eight of ten shingles in common are enough; how long one word repeats makes no difference."""
     words = [f"word{i}" for i in range(14)]
