@@ -6,27 +6,31 @@ before slot ``floor(j / w)`` and must have run by slot ``ceil((j + 1) / w)``.
 Taking the released block with the earliest deadline in every slot keeps each
 source less than one block away from its target at all times.
 
-Weights are rounded to whole numbers of slots in a period. After a period every
-source is exactly on target, so the schedule repeats: one period, whose length
-depends on the number of weighted streams alone, is worked out and then joined
-to the blocks of any amount of data.
+Each source has a schedule of its own, from its exact weight and over all of its
+blocks. Only names, weights and numbers of blocks are needed to work out the
+slots, which one task does in a single pass; documents then join their block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import islice
+from math import fsum
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.llm.common import read
 
 BLOCK_DOCUMENTS = 8
+REST = ""   # name of the stream of all documents whose source is null or has no weight
 MAX_STREAMS = 1_000   # sources with a weight of their own; the others share one stream
-SLOTS_PER_STREAM = 20
-REST = ""   # name of the stream of all sources without a weight of their own
-DOCUMENTS_PER_SHARE = 1_000   # one source's documents that are numbered together
+SHARES = 1_000   # parts of a source that are numbered apart
+PLAN_ROWS = 100_000   # slots that are handed on at a time
+_UNIT = 1 << 53   # weights are whole numbers of this part of their sum, as exact as a double
+_STREAM_BITS = 32
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.5,
@@ -45,101 +49,93 @@ def tempered_weights(docs: DataFrame, power: float = 0.5,
     return {source: n ** power for source, n in [*top.items(), (REST, rest)] if n}
 
 
-def slots_of(weights: Mapping[str, float]) -> dict[str, int]:
-    """Whole slots of each stream in a period, at least one, by largest remainder."""
-    total, period = sum(weights.values()), SLOTS_PER_STREAM * len(weights)
-    exact = {source: weight / total * period for source, weight in weights.items()}
-    slots = {source: max(1, int(share)) for source, share in exact.items()}
-    by_remainder = sorted(exact, key=lambda s: (slots[s] - exact[s], s))
-    for source in by_remainder[:max(0, period - sum(slots.values()))]:
-        slots[source] += 1
-    return slots
+def schedule(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """Stream, number of its block and slot, for all ``blocks`` of every stream.
 
-
-def schedule(slots: Mapping[str, int]) -> list[tuple[str, int, int]]:
-    """One period as (source, number of its block in the period, slot).
-
-    Among released blocks the earliest deadline goes first; of equal deadlines
-    the one whose successor's release overlaps it, then the later group
-    deadline of that chain, by which the rule is known to meet every deadline.
+    Releases and deadlines are computed in whole numbers. On a single line of
+    slots the earliest deadline meets every deadline, whichever of equal ones
+    goes first. Slots for which no block is released stay empty.
     """
-    period = sum(slots.values())
-
-    def block(source: str, j: int) -> tuple[int, tuple]:
-        n = slots[source]
-        release, deadline = j * period // n, -(-(j + 1) * period // n)
-        overlap, chain, last = (j + 1) * period % n != 0, deadline, j
-        if 2 * n >= period:   # only heavy streams form chains of two-slot windows
-            while (last + 1) * period % n and -(-(last + 2) * period // n) - (last + 1) * period // n == 2:
-                last += 1
-            chain = -(-(last + 1) * period // n) + (0 if (last + 1) * period % n == 0 else 1)
-        return release, (deadline, not overlap, -chain, source, j)
-
-    waiting = [block(source, 0) for source in slots]
-    heapify(waiting)
-    ready: list[tuple] = []
-    plan = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            heappush(ready, heappop(waiting)[1])
-        *_, source, j = heappop(ready)
-        plan.append((source, j, slot))
-        if j + 1 < slots[source]:
-            heappush(waiting, block(source, j + 1))
-    return plan
-
-
-def _numbered(docs: DataFrame, order: Column) -> DataFrame:
-    """Number the documents of each ``stream`` from 0 as ``nth``.
-
-    A stream's documents are dealt into shares by hash, about
-    ``DOCUMENTS_PER_SHARE`` in each, so that no task numbers a whole source;
-    the shares follow one another.
-    """
-    sizes = docs.groupBy("stream").agg(F.count("*").alias("stream_size"))
-    shares = F.ceil(F.col("stream_size") / DOCUMENTS_PER_SHARE)
-    # one row per stream, of which there are at most MAX_STREAMS + 1
-    dealt = docs.join(F.broadcast(sizes), "stream").withColumn("share", F.pmod(order, shares))
-    counts = dealt.groupBy("stream", "share").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("stream").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("stream", "share", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("stream", "share").orderBy("order", "doc_id")
-    return (dealt.withColumn("nth", F.row_number().over(within) - 1)
-            .join(offsets, ["stream", "share"])
-            .withColumn("nth", F.col("nth") + F.col("offset")))
-
-
-def mix(docs: DataFrame, weights: Mapping[str, float],
-        block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
+    total = fsum(weights)
+    own = [max(1, round(weight / total * _UNIT)) for weight in weights]
+    period = sum(own)
+    # heaps of times with the number of the stream in the lower bits
+    stream = (1 << _STREAM_BITS) - 1
+    ready = [-(-period // n) << _STREAM_BITS | i for i, n in enumerate(own) if blocks[i]]
+    heapify(ready)
+    waiting: list[int] = []
+    turn, slot = [0] * len(own), 0
+    while ready or waiting:
+        if not ready:
+            slot = max(slot, waiting[0] >> _STREAM_BITS)
+        while waiting and waiting[0] >> _STREAM_BITS <= slot:
+            i = heappop(waiting) & stream
+            heappush(ready, -(-(turn[i] + 1) * period // own[i]) << _STREAM_BITS | i)
+        i = heappop(ready) & stream
+        yield i, turn[i], slot
+        slot += 1
+        turn[i] += 1
+        if turn[i] < blocks[i]:
+            heappush(waiting, turn[i] * period // own[i] << _STREAM_BITS | i)
+
+
+def _planned(streams: DataFrame) -> DataFrame:
+    """``stream``, ``block`` and ``slot`` from each stream's ``weight`` and number of ``blocks``."""
+
+    def run(batches):
+        rows = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        if not rows:
+            return
+        names, weights, blocks = zip(*rows)
+        names, plan = pa.array(names), schedule(weights, blocks)
+        while rows := list(islice(plan, PLAN_ROWS)):
+            stream, block, slot = (pa.array(column, pa.int64()) for column in zip(*rows))
+            yield pa.RecordBatch.from_arrays([names.take(stream), block, slot], ["stream", "block", "slot"])
+
+    # one row per stream
+    return (streams.select("stream", "weight", "blocks").repartition(1)
+            .mapInArrow(run, "stream string, block long, slot long"))
+
+
+def mix(docs: DataFrame, weights: Mapping[str, float] | None = None,
+        block_documents: int = BLOCK_DOCUMENTS, power: float = 0.5) -> DataFrame:
     """``doc_id``, ``source``, ``stream``, ``block`` (of its stream), ``slot`` and ``place``.
 
     Reading by ``slot``, then ``place``, interleaves the sources to their
     weights. Nothing is dropped or repeated: where a source is used up, its
-    later slots stay empty. Sources without a weight, and null ones, form one
-    stream under the weight of ``REST`` (the mean weight if that isn't given).
-    Within a source the order is a fixed shuffle; repeated rows are all placed.
+    later slots stay empty. Without ``weights``, each source has its number of
+    documents to the given ``power``. With them, sources that have none, and
+    null ones, form one stream under the weight of ``REST`` (the mean weight if
+    that isn't given). Within a source the order is a fixed shuffle; repeated
+    rows are all placed.
     """
-    given = {source: weight for source, weight in weights.items() if weight > 0}
-    given.setdefault(REST, sum(given.values()) / len(given) if given else 1.0)
-    slots = slots_of(given)
-    spark = docs.sparkSession
-    names = F.array(*[F.lit(source) for source in sorted(slots)])
-    source = F.coalesce(F.col("source"), F.lit(REST))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source"),
-                       F.when(F.array_contains(names, source), source).otherwise(REST).alias("stream"),
+    stream = F.coalesce(F.col("source"), F.lit(REST))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", stream.alias("stream"),
                        F.xxhash64("doc_id").alias("order"))
-    nth = _numbered(rows, F.col("order"))
-    block = F.floor(F.col("nth") / block_documents)
-    plan = spark.createDataFrame([(s, j, slot, slots[s]) for s, j, slot in schedule(slots)],
-                                 "stream string, turn long, first long, turns long")
-    per_period = F.broadcast(spark.createDataFrame(list(slots.items()), "stream string, own long"))
-    return (nth.join(per_period, "stream").withColumn("block", block)
-            .withColumn("turn", F.col("block") % F.col("own"))
-            .join(F.broadcast(plan), ["stream", "turn"])
-            .select("doc_id", "source", "stream", "block",
-                    (F.floor(F.col("block") / F.col("own")) * sum(slots.values())
-                     + F.col("first")).alias("slot"),
-                    (F.col("nth") % block_documents).alias("place")))
+    if weights is not None:
+        given = {source: float(weight) for source, weight in weights.items() if weight > 0}
+        given.setdefault(REST, sum(given.values()) / len(given) if given else 1.0)
+        known = F.broadcast(docs.sparkSession.createDataFrame(
+            list(given.items()), "stream string, weight double"))
+        rows = (rows.join(known, "stream", "left")
+                .withColumn("stream", F.when(F.col("weight").isNull(), REST).otherwise(F.col("stream")))
+                .drop("weight"))
+    # a stream is numbered share by share, so that no task numbers a whole source
+    dealt = rows.withColumn("share", F.pmod("order", F.lit(SHARES)))
+    counts = dealt.groupBy("stream", "share").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("stream").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("stream", "share", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("stream", "share").orderBy("order", "doc_id")
+    nth = F.col("nth") + F.col("offset")
+    numbered = (dealt.withColumn("nth", F.row_number().over(within) - 1).join(offsets, ["stream", "share"])
+                .select("doc_id", "source", "stream", F.floor(nth / block_documents).alias("block"),
+                        (nth % block_documents).alias("place")))
+    streams = counts.groupBy("stream").agg(F.sum("n").alias("n")).withColumn(
+        "blocks", F.ceil(F.col("n") / block_documents))
+    streams = (streams.withColumn("weight", F.pow("n", F.lit(power))) if weights is None
+               else streams.join(known, "stream"))
+    return (numbered.join(_planned(streams), ["stream", "block"])
+            .select("doc_id", "source", "stream", "block", "slot", "place"))
 
 
 def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:

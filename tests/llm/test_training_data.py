@@ -10,6 +10,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -81,13 +82,14 @@ def test_vectors_with_nulls_and_non_finite_components_take_no_part(spark):
 
 def test_schedule_stays_within_one_block_of_every_target():
     rng = random.Random(5)
-    for _ in range(60):
-        slots = mixing.slots_of({str(i): rng.random() ** 3 + 0.001 for i in range(rng.randrange(1, 12))})
-        period, had = sum(slots.values()), Counter()
-        for source, turn, slot in mixing.schedule(slots):
-            assert turn == had[source]
-            had[source] += 1
-            assert all(abs(had[s] - n * (slot + 1) / period) < 1 for s, n in slots.items())
+    made = [[rng.random() ** 3 + 0.001 for _ in range(rng.randrange(1, 12))] for _ in range(60)]
+    for weights in [*made, [0.999, 0.001], [19 / 2, *[1.0] * 19]]:
+        total, had = sum(weights), Counter()
+        for stream, block, slot in islice(mixing.schedule(weights, [10_000] * len(weights)), 5_000):
+            assert block == had[stream]
+            had[stream] += 1
+            assert all(abs(had[s] - w / total * (slot + 1)) < 1 + 1e-9 for s, w in enumerate(weights))
+        assert slot == 4_999
 
 
 def test_mix_places_every_document_once(spark, texts):
