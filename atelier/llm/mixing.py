@@ -26,29 +26,12 @@ from atelier.llm.common import read
 
 BLOCK_DOCUMENTS = 8
 REST = ""   # name of the stream of all documents whose source is null or has no weight
-MAX_STREAMS = 1_000   # sources with a weight of their own; the others share one stream
 SHARES = 1_000   # parts of a source that are numbered apart
 PLAN_ROWS = 100_000   # slots that are handed on at a time
 _UNIT = 1 << 53   # weights are whole numbers of this part of their sum, as exact as a double
 _STREAM_BITS = 32
 
 
-def tempered_weights(docs: DataFrame, power: float = 0.5,
-                     streams: int = MAX_STREAMS) -> dict[str, float]:
-    """Weights that grow with a source's number of documents to the given power.
-
-    The largest ``streams`` sources get a weight each, all others and documents
-    without a source together one under ``REST``.
-    """
-    sizes = docs.groupBy(F.coalesce("source", F.lit(REST)).alias("source")).agg(
-        F.count("*").alias("n"))
-    largest = sizes.filter(F.col("source") != REST).orderBy(F.desc("n"), "source").limit(streams)
-    top = {row["source"]: row["n"] for row in largest.collect()}
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    rest = total - sum(top.values())
-    return {source: n ** power for source, n in [*top.items(), (REST, rest)] if n}
-
-
 def schedule(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int, int]]:
     """Stream, number of its block and slot, for all ``blocks`` of every stream.
 
@@ -140,5 +123,4 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None,
 
 def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which to read all documents so that small sources are heard early."""
-    docs = read(spark, data_dir, "documents")
-    return mix(docs, tempered_weights(docs))
+    return mix(read(spark, data_dir, "documents"))

@@ -34,7 +34,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, written in the order in which training should read them."""
-    order = mixing.mix(docs, mixing.tempered_weights(docs))
+    order = mixing.mix(docs)
     turns = order.groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("_turn"))
     return (docs.join(turns, "doc_id", "left").repartitionByRange("_turn")
             .sortWithinPartitions("_turn").select(*docs.columns))

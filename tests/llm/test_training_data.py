@@ -92,6 +92,14 @@ def test_schedule_stays_within_one_block_of_every_target():
         assert slot == 4_999
 
 
+def test_every_source_has_a_schedule_of_its_own(spark):
+    docs = spark.range(6_000).selectExpr("id AS doc_id", "concat('host', id % 1500) AS source")
+    rows = mixing.mix(docs, block_documents=1).collect()
+    assert len(rows) == 6_000 and all(r.stream == r.source for r in rows)
+    # equally large sources are all heard once before any is heard again
+    assert all(r.slot // 1_500 == r.block for r in rows)
+
+
 def test_mix_places_every_document_once(spark, texts):
     rows = mixing.mix(documents(spark, texts), {"s0": 3.0, "s1": 1.0}, block_documents=2).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
