@@ -208,23 +208,26 @@ def vocabulary_of(path: str | None = None) -> Vocabulary:
     return Vocabulary(read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)))
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *columns: str) -> DataFrame:
     """``doc_id`` and ``tokens``: the ids of the whole text, as little-endian
     unsigned 32-bit integers.
 
     A null or empty text has no tokens; repeated rows are encoded each; rows
-    with a null ``doc_id`` are kept; other columns are not returned.
+    with a null ``doc_id`` are kept. Of other columns the given ones are returned.
+    Rows stay in their order.
     """
+    texts = id_and_text(docs, *columns)
+    fields = ["doc_id long", "tokens binary", *(f"`{name}` {kind}" for name, kind in texts.dtypes[2:])]
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)   # as large as the vocabulary
 
     def run(batches):
         encoder = Encoder(shared.value)
         for batch in batches:
             tokens = [ids for texts in _stretches(batch.column(1)) for ids in encoder.encode(texts)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())],
-                                             ["doc_id", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary()), *batch.columns[2:]],
+                                             ["doc_id", "tokens", *columns])
 
-    return id_and_text(docs).mapInArrow(run, "doc_id long, tokens binary")
+    return texts.mapInArrow(run, ", ".join(fields))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -12,10 +12,10 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` alone, with a null text as the empty text."""
+def id_and_text(docs: DataFrame, *columns: str) -> DataFrame:
+    """``doc_id``, ``text`` and the given columns alone, with a null text as the empty text."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce(F.col("text"), F.lit("")).alias("text"))
+                       F.coalesce(F.col("text"), F.lit("")).alias("text"), *columns)
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:

@@ -32,18 +32,28 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return pii.mask_documents(docs)
 
 
-def interleave_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, written in the order in which training should read them."""
+def _in_mixed_order(docs: DataFrame) -> DataFrame:
+    """All documents, sorted by the ``slot`` and ``place`` at which training should read them."""
     order = mixing.mix(docs)
     turns = order.groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("_turn"))
     return (docs.join(turns, "doc_id", "left").repartitionByRange("_turn")
-            .sortWithinPartitions("_turn").select(*docs.columns))
+            .sortWithinPartitions("_turn").select(*docs.columns, "_turn.slot", "_turn.place"))
+
+
+def interleave_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, written in the order in which training should read them."""
+    return _in_mixed_order(docs).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``tokens`` (little-endian unsigned 32-bit ids)."""
-    encoded = bpe.encode_documents(docs, bpe.vocabulary_of())
-    return encoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), "tokens")
+    """``doc_id``, ``n_tokens``, ``tokens`` (little-endian unsigned 32-bit ids), ``slot`` and ``place``.
+
+    Files are read in any order, so the mixed order is worked out again here. It
+    is the order of the rows written and that of ``slot``, then ``place``.
+    """
+    encoded = bpe.encode_documents(_in_mixed_order(docs), bpe.vocabulary_of(), "slot", "place")
+    return encoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), "tokens",
+                          "slot", "place")
 
 
 STAGES = [

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from atelier.llm import (bpe, licenses, mixing, mtree, multiset_hash, pii, prob_minhash, quality,
                          suffix_dedup, url_filter)
 
@@ -107,6 +108,14 @@ def test_mix_places_every_document_once(spark, texts):
     assert {r.stream for r in rows} == {"s0", "s1", mixing.REST}
 
 
+def test_encoded_corpus_is_in_mixed_order(spark, texts):
+    docs = documents(spark, texts)
+    shuffled = docs.repartition(5, "text")   # as if read from several files
+    rows = corpus_pipeline.encode_texts(spark, shuffled, "").collect()
+    order = sorted(mixing.mix(docs).collect(), key=lambda r: (r.slot, r.place))
+    assert [(r.doc_id, r.slot, r.place) for r in rows] == [(r.doc_id, r.slot, r.place) for r in order]
+
+
 def test_fingerprints_add_up_and_ignore_order(spark):
     row = [("one two.\nthree", "four, five", "four, five\none two.\nthree", "three\none two.\nfour, five")]
     df = spark.createDataFrame(row, "a string, b string, ab string, ba string")
