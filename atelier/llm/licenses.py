@@ -60,13 +60,14 @@ class Notice:
                 begin = at - offset - self.errors
                 windows.append((max(0, begin), begin + len(self.text) + 2 * self.errors))
                 at = text.find(seed, at + 1)
-        found, reached = [], 0
-        for begin, end in _merged(windows):
-            begin = max(begin, reached)
-            while match := self.match.search(text, begin, end):
+        found, unread = [], _merged(windows)
+        while unread:
+            begin, end = unread.pop()
+            # the best match comes first, others can stand on both sides of it
+            if match := self.match.search(text, begin, end):
                 found.append((*match.span(), sum(match.fuzzy_counts)))
-                begin = reached = match.end()
-        return found
+                unread += [[begin, match.start()], [match.end(), end]]
+        return sorted(found)
 
 
 def _merged(windows: list[tuple[int, int]]) -> list[list[int]]:

@@ -192,6 +192,12 @@ def test_license_notices_with_errors(spark):
     assert [(p.label, p.start) for p in got[5].phrases] == [("gpl", 1)]
 
 
+def test_a_worse_notice_before_a_better_one_is_found():
+    notice = licenses.Notice("mit", "licensed under the mit license")
+    text = b" licensed under the mit licence licensed under the mit license "
+    assert [edits for *_, edits in notice.spans(text)] == [1, 0]
+
+
 @pytest.mark.parametrize("group_bytes", [suffix_dedup.GROUP_BYTES, 6_000])
 def test_repeats_equal_brute_force(spark, group_bytes):
     rng = random.Random(5)
