@@ -45,7 +45,7 @@ def components(links: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct(), JOB)
     labels = edges.select(F.explode(F.array("node", "other")).alias("doc")).distinct().withColumn("label", F.col("doc"))
     while not edges.isEmpty():
-        roots = _roots(stored(edges.groupBy("node").agg(F.min("other").alias("up")), JOB))
+        roots = _roots(edges.groupBy("node").agg(F.min("other").alias("up")))
         top = lambda name: roots.select(F.col("node").alias(name), F.col("up").alias(f"{name}_up"))
         ends = edges.join(top("node"), "node", "left").join(top("other"), "other", "left").select(
             F.coalesce("node_up", "node").alias("a"), F.coalesce("other_up", "other").alias("b"))
@@ -97,9 +97,9 @@ def _searched(find: Find):
     return run
 
 
-def links_within(members: DataFrame, find: Find, block_docs: int = BLOCK_DOCS,
-                 block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """Links ``a``, ``b`` that join the same documents as all links within clusters do.
+def classes_within(members: DataFrame, find: Find, block_docs: int = BLOCK_DOCS,
+                   block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """``doc`` and ``label``, the smallest document reachable by links within clusters, where that is another.
 
     ``members`` hold ``cluster``, ``doc`` and ``items`` (64-bit hashes as bytes).
     ``find`` returns the positions of linked pairs within one list of documents, or
@@ -117,8 +117,8 @@ def links_within(members: DataFrame, find: Find, block_docs: int = BLOCK_DOCS,
     search = lambda rows, *keys: stored(
         rows.select(*keys, "doc", "items", "guest").groupBy(*keys).applyInArrow(_searched(find), "a long, b long"), JOB)
     links = search(dealt, "cluster", "block")
-    if sizes.filter("blocks > 1").isEmpty():
-        return links
+    if sizes.filter("blocks > 1").isEmpty():    # every class has been seen as a whole
+        return links.select(F.col("a").alias("doc"), F.col("b").alias("label"))
     labelled = own.filter("blocks > 1").join(components(links).withColumnRenamed("label", "class"), "doc", "left").withColumn(
         "class", F.coalesce("class", "doc"))
     main = labelled.groupBy("cluster", "class").agg(F.count("*").alias("n")).groupBy("cluster").agg(
@@ -129,4 +129,4 @@ def links_within(members: DataFrame, find: Find, block_docs: int = BLOCK_DOCS,
         "share", F.pmod(F.xxhash64("doc"), F.col("shares")).cast("int"))
     hosts = placed.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     guests = placed.filter("class != main").withColumn("block", F.explode(all_blocks)).withColumn("guest", F.lit(True))
-    return links.unionByName(search(hosts.unionByName(guests), "cluster", "block", "share"))
+    return components(links.unionByName(search(hosts.unionByName(guests), "cluster", "block", "share")))

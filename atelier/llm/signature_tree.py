@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm.clusters import components, links_within
+from atelier.llm.clusters import classes_within, components
 from atelier.llm.common import id_and_text, read, stored
 from atelier.llm.wordhash import LOWER, mixed, word_bounds, word_hashes
 
@@ -242,7 +242,7 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = stored(id_and_text(docs).join(clusters, "doc_id").select(
         "cluster", "doc_id", F.col("text").cast("binary")).mapInArrow(sets, "cluster long, doc long, items binary"),
         "signature-tree")
-    labels = components(links_within(members, partial(similar_pairs, percent=percent)))
+    labels = classes_within(members, partial(similar_pairs, percent=percent))
     classes = worded.select("doc_id", "n_shingles", "content").join(firsts, "content").join(
         labels.withColumnRenamed("doc", "first"), "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "first").alias("component_id"))
