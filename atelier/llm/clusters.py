@@ -56,6 +56,14 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def clusters_by_key(spread: DataFrame) -> DataFrame:
+    """``doc`` and ``cluster`` of all that are connected by common keys; ``spread`` has a row for each ``doc`` and ``key``."""
+    crowded = spread.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    held = stored(spread.join(crowded, "key"), JOB)
+    return components(held.join(held.groupBy("key").agg(F.min("doc").alias("first")), "key").select(
+        F.col("doc").alias("a"), F.col("first").alias("b"))).withColumnRenamed("label", "cluster")
+
+
 def joined_labels(n: int, a: np.ndarray, b: np.ndarray, labels: np.ndarray | None = None) -> np.ndarray:
     """The smallest position reachable from each of ``n`` by the links ``a`` to ``b``."""
     labels = np.arange(n) if labels is None else labels

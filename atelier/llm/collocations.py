@@ -25,11 +25,11 @@ SCALE = 1_000_000         # of the score
 TOP = 2000                # phrases for each language
 NO_LANGUAGE = "und"
 HOT_SHARE = 1000          # a word with more than one in so many occurrences bursts its subtree
-STRETCH_BYTES = 8_000_000   # text whose words are looked up at a time
-RUN_WORDS = 2_000_000     # paths held by the containers of a task before they are spilled
+STRETCH_BYTES = 4_000_000   # text whose words are looked up at a time
+RUN_WORDS = 1_000_000     # paths held by the containers of a task before they are spilled
 SLICE_WORDS = 250_000     # added to the containers at a time
-PART_WORDS = 2_000_000    # paths whose subtrees are merged in one group, at most
-_WORD_BITS = 21           # numbers the words of a run
+PART_WORDS = 1_000_000    # paths whose subtrees are merged in one group, at most
+_WORD_BITS = 21           # number the words of a run
 _U = np.uint64
 _END, _PAIR = 0, 1        # in place of a third word: the piece ends; the total of a burst pair
 # 0: part of a word, 1: blank, 2: ends a piece

@@ -7,21 +7,21 @@ once it is later than every register. Registers of two documents agree with
 their probability Jaccard similarity. Bands of registers name buckets, and
 documents that meet in a bucket are verified on their shingles.
 
-Documents with equal shingles are one node from the start. A bucket is never
-expanded into all pairs: every document is first compared with the most central
-one of its buckets, and most buckets then hold a single class. In the others,
-what sets a document apart from its central text bounds how near it can be to
-anyone else. Only pairs within that bound are compared, hub by hub; a hub leaves
-its bucket when it has met everyone in it, so no link between classes is lost.
+Documents with equal shingles are one node from the start. Buckets are never
+expanded into pairs: documents connected by buckets form a cluster, and a task
+compares each document with those of its cluster that aren't in its class yet.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atelier.llm.clusters import classes_within, clusters_by_key, joined_labels
 from atelier.llm.common import id_and_text, read, stored
 
 SHINGLE_WORDS = 5
@@ -147,22 +147,19 @@ def sketches(docs: DataFrame) -> DataFrame:
         run, "doc_id long, content binary, bands array<long>")
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc`` and ``items``: all its shingles as sorted 32-bit hashes."""
+def shingle_multisets(docs: DataFrame) -> DataFrame:
+    """``cluster``, ``doc`` and ``items``: the hashes of all shingles of a text, sorted."""
 
     def run(batches):
         for batch in batches:
-            for ids, texts in _stretches(batch):
-                doc, hashes = shingles(texts)
-                short = (hashes >> _U(32)).astype(np.uint32)
-                order = np.lexsort((short, doc))
-                cuts = np.searchsorted(doc, np.arange(1, len(ids)))
+            for i in range(batch.num_rows):
+                items = np.sort(shingles([batch.column(2)[i].as_py()])[1])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()),
-                     pa.array([part.tobytes() for part in np.split(short[order], cuts)], pa.binary())],
-                    ["doc", "items"])
+                    [batch.column(0)[i:i + 1], batch.column(1)[i:i + 1], pa.array([items.tobytes()], pa.binary())],
+                    ["cluster", "doc", "items"])
 
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, "doc long, items binary")
+    return docs.select("cluster", "doc_id", F.col("text").cast("binary")).mapInArrow(
+        run, "cluster long, doc long, items binary")
 
 
 def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -181,118 +178,47 @@ def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return float((1 / (upto / in_a[both] + beyond / in_b[both])).sum())
 
 
-def _likeness(a: np.ndarray, b: np.ndarray) -> tuple[float, int]:
-    """Similarity of two sorted multisets, and how many distinct items of a are not in b."""
-    if (a[1:] == a[:-1]).any() or (b[1:] == b[:-1]).any():
-        return round(probability_jaccard(a, b), 12), len(np.setdiff1d(a, b))   # a tie with the threshold counts
-    merged = np.sort(np.concatenate([a, b]), kind="stable")
-    shared = int(np.count_nonzero(merged[1:] == merged[:-1]))
-    return shared / (len(merged) - shared), len(a) - shared
-
+def near_pairs(sets: list[np.ndarray], others: list[np.ndarray] | None = None,
+               threshold: float = THRESHOLD) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of near-duplicates that join the same classes as all near pairs do.
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` with their ``similarity`` and ``missing``, how many shingles of a b lacks."""
-
-    def run(batches):
-        for batch in batches:
-            items = [[np.frombuffer(x.as_py(), np.uint32) for x in batch.column(i)] for i in (2, 3)]
-            found = [_likeness(a, b) for a, b in zip(*items)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([near for near, _ in found], pa.float64()),
-                 pa.array([missing for _, missing in found], pa.int64())],
-                ["a", "b", "similarity", "missing"])
-
-    side = lambda name: sets.select(F.col("doc").alias(name), F.col("items").alias(f"{name}_items"))
-    return (pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_items", "b_items")
-            .mapInArrow(run, "a long, b long, similarity double, missing long"))
-
-
-def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``doc`` and ``label`` after joining the classes of linked documents.
-
-    Every class hooks onto the smallest class it is linked to, and those hooks
-    are followed once more, until no link leads out of a class.
-    """
-    while True:
-        side = lambda name: labels.select(F.col("doc").alias(name), F.col("label").alias(f"{name}_label"))
-        apart = (links.join(side("a"), "a").join(side("b"), "b").filter("a_label != b_label")
-                 .groupBy(F.greatest("a_label", "b_label").alias("label"))
-                 .agg(F.min(F.least("a_label", "b_label")).alias("up")))
-        hooks = stored(apart, "near-duplicates")
-        if hooks.isEmpty():
-            return labels
-        further = hooks.select(F.col("label").alias("up"), F.col("up").alias("top"))
-        hooks = hooks.join(further, "up", "left").select("label", F.coalesce("top", "up").alias("up"))
-        labels = stored(labels.join(hooks, "label", "left").select(
-            "doc", F.coalesce("up", "label").alias("label")), "near-duplicates")
-
-
-def _central_texts(rows: DataFrame) -> DataFrame:
-    """For every ``doc`` its ``centre``, the document of its buckets that meets the most others.
-
-    ``rows`` hold ``key``, ``doc`` and ``n``, the size of the bucket.
-    """
-    crowds = rows.groupBy("doc").agg(F.sum("n").alias("crowd"))
-    hubs = rows.join(crowds, "doc").groupBy("key").agg(
-        F.max(F.struct("crowd", (-F.col("doc")).alias("minus"))).alias("hub"))
-    return rows.join(hubs, "key").groupBy("doc").agg((-F.max("hub")["minus"]).alias("centre"))
-
-
-def _mixed_only(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of buckets that hold several classes, with the ``label`` of each document."""
-    current = rows.join(labels, "doc")
-    mixed = current.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    return current.join(mixed.filter("low != high").select("key"), "key")
-
-
-def _set_apart(rows: DataFrame, met: DataFrame, sets: DataFrame) -> DataFrame:
-    """What is known of each ``doc`` in ``rows``.
-
-    ``centre``: the central text it met; ``missing``: how many shingles of that
-    it lacks; ``alone``: how many it has that neither a central text nor any
-    other document of ``rows`` has; ``size``: all its shingles; ``keys``: its buckets.
-    An id with several texts counts as its own centre, which rules nobody out.
-    """
-
-    def distinct(batches):
-        for batch in batches:
-            for doc, items in zip(batch.column(0), batch.column(1)):
-                items = np.unique(np.frombuffer(items.as_py(), np.uint32))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(items), doc.as_py())), pa.array(items.view(np.int32))],
-                    ["doc", "item"])
-
-    texts = sets.groupBy("doc").agg(
-        F.max(F.octet_length("items") / 4).cast("long").alias("size"),
-        F.min(F.xxhash64("items")).alias("low"), F.max(F.xxhash64("items")).alias("high"))
-    single = texts.filter("low = high")
-    known = met.join(single.select(F.col("doc").alias("a")), "a").join(
-        single.select(F.col("doc").alias("b")), "b").select(F.col("b").alias("doc"), "a", "missing").distinct()
-    docs = stored(rows.groupBy("doc").agg(F.collect_set("key").alias("keys")).join(known, "doc", "left").select(
-        "doc", "keys", F.coalesce("a", "doc").alias("centre"), F.coalesce("missing", F.lit(0)).alias("missing")),
-        "near-duplicates")
-    held = docs.select("doc").union(docs.select("centre")).distinct()
-    owners = sets.join(held, "doc", "left_semi").mapInArrow(distinct, "doc long, item int").groupBy(
-        "item").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"))
-    alone = owners.filter("doc = last").groupBy("doc").agg(F.count("*").alias("own"))
-    return docs.join(texts.select("doc", "size"), "doc").join(alone, "doc", "left").select(
-        *docs.columns, "size", F.when(F.col("doc") == F.col("centre"), 0).otherwise(
-            F.coalesce("own", F.lit(0))).alias("alone"))
-
-
-def _may_be_near(threshold: float) -> Column:
-    """Whether documents ``x`` and ``y`` of a bucket can reach the threshold.
-
-    With shares p and q of their shingles that the other lacks, the similarity
-    is at most 1 / (1 / (1 - p) + 1 / (1 - q) - 1). Either lacks what only the
-    other has; and if y lacks more of their central text than x does, then x has
-    at least the difference of it that y lacks.
+    One document at a time is compared with all that aren't in its class yet. Two
+    multisets are no more alike than the sum of their smaller shares of each shingle;
+    where nothing repeats in either, the number of common shingles decides at once.
     """
-    more = F.when(F.col("x.centre") == F.col("y.centre"), F.col("y.missing") - F.col("x.missing")).otherwise(0)
-    x_only = F.col("x.alone") + F.greatest(more, F.lit(0))
-    y_only = F.col("y.alone") + F.greatest(-more, F.lit(0))
-    x_rest, y_rest = F.col("x.size") - x_only, F.col("y.size") - y_only
-    return x_only * y_rest + y_only * x_rest <= (1 / threshold - 1 + 1e-9) * x_rest * y_rest
+    guests, hosts = len(sets), len(others or [])
+    everyone = [*sets, *(others or [])]
+    size = np.array([len(items) for items in everyone])
+    ids = np.unique(np.concatenate(everyone), return_inverse=True)[1]
+    cell, count = np.unique(np.repeat(np.arange(len(size)), size) * (ids.max(initial=0) + 1) + ids, return_counts=True)
+    owner, item = np.divmod(cell, ids.max(initial=0) + 1)
+    ends = np.cumsum(np.bincount(owner, minlength=len(size)))
+    plain = np.bincount(owner, minlength=len(size)) == size
+    share, own = count / size[owner], np.zeros(ids.max(initial=0) + 1)
+    labels, found = np.arange(len(size)), []
+    for i in range(guests):
+        first = guests if hosts else i + 1
+        apart = np.flatnonzero(labels[first:] != labels[i]) + first
+        if not len(apart):
+            continue
+        mine = slice(ends[i - 1] if i else 0, ends[i])
+        theirs = slice(ends[first - 1], None)
+        own[item[mine]] = share[mine]
+        common = np.minimum(own[item[theirs]], share[theirs])
+        bound = np.bincount(owner[theirs], common, len(size))[apart]
+        shared = np.bincount(owner[theirs], own[item[theirs]] > 0, len(size))[apart]
+        own[item[mine]] = 0
+        exact = plain[apart] & plain[i]
+        near = exact & (np.round(shared / (size[apart] + size[i] - shared), 12) >= threshold)   # a tie counts
+        new = list(apart[near])
+        for j in apart[~exact & (bound >= threshold - 1e-9)]:
+            if round(probability_jaccard(everyone[i], everyone[j]), 12) >= threshold:
+                new.append(j)
+        if new:
+            found += [(i, j) for j in new]
+            labels = joined_labels(len(labels), np.full(len(new), i), np.array(new), labels)
+    a, b = np.array(found, int).reshape(-1, 2).T
+    return a, b - guests if hosts else b
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -302,49 +228,16 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     empty ones, and all empty texts are copies. Rows with one ``doc_id`` are one
     document; a row with a null ``doc_id`` has a null class.
     """
-    keep = lambda df: stored(df, "near-duplicates")
-    sketched = keep(sketches(docs))
+    sketched = stored(sketches(docs), "near-duplicates")
     known = sketched.filter("doc_id is not null")
-    copies = known.groupBy("content").agg(F.min("doc_id").alias("first"))
-    firsts = known.join(copies, "content").select("doc_id", "first", "bands")
-    spread = firsts.filter("doc_id = first").select(
+    copies = stored(known.groupBy("content").agg(F.min("doc_id").alias("first")), "near-duplicates")
+    spread = known.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
         F.col("doc_id").alias("doc"), F.explode("bands").alias("key")).distinct()
-    buckets = spread.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    rows = keep(spread.join(buckets, "key"))
-    labels = rows.select("doc", F.col("doc").alias("label")).distinct()
-    sets = keep(shingle_sets(id_and_text(docs).join(
-        labels.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")))
-    met = keep(_compared(_central_texts(rows).filter("doc != centre").select(
-        F.col("centre").alias("a"), F.col("doc").alias("b")), sets))
-    labels = _relabelled(labels, met.filter(F.col("similarity") >= threshold).select("a", "b"))
-    rows = keep(_mixed_only(rows.select("key", "doc"), labels).select("key", "doc"))
-    if not rows.isEmpty():
-        rows = keep(rows.join(_set_apart(rows, met, sets), "doc"))
-        # whoever can't be near any kind of document in a bucket leaves it
-        kinds = rows.groupBy("key", "centre", "missing").agg(
-            F.min("alone").alias("alone"), F.max("size").alias("size"))
-        rows = rows.alias("x").join(kinds.alias("y"), (F.col("x.key") == F.col("y.key")) & _may_be_near(
-            threshold), "left_semi")
-    shares = 1
-    while True:
-        rows = keep(_mixed_only(rows, labels))
-        if rows.isEmpty():
-            break
-        hubs = keep(rows.groupBy("key", F.pmod(F.xxhash64("doc"), F.lit(shares)).alias("share")).agg(
-            F.min(F.struct("doc", *[c for c in rows.columns if c not in ("key", "doc")])).alias("hub")
-        ).select("key", "hub.*"))
-        # two documents meet in the first bucket they share, unless they have met as text and centre
-        meeting = rows.alias("x").join(hubs.alias("y"), (F.col("x.key") == F.col("y.key")) & F.expr(
-            "x.label != y.label and x.centre != y.doc and y.centre != x.doc") & _may_be_near(threshold) & F.expr(
-            "array_min(array_intersect(x.keys, y.keys)) = x.key"))
-        pairs = meeting.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
-        links = keep(_compared(keep(pairs.distinct()), sets).filter(F.col("similarity") >= threshold).select("a", "b"))
-        labels = _relabelled(labels, links)
-        rows = rows.drop("label").join(hubs.select("key", "doc"), ["key", "doc"], "left_anti")
-        shares *= 32
-    classes = firsts.select("doc_id", "first").join(
-        labels.withColumnRenamed("doc", "first"), "first", "left").groupBy("doc_id").agg(
-        F.min(F.coalesce("label", "first")).alias("class_id"))
+    clusters = clusters_by_key(spread).withColumnRenamed("doc", "doc_id")
+    members = stored(shingle_multisets(id_and_text(docs).join(clusters, "doc_id")), "near-duplicates")
+    labels = classes_within(members, partial(near_pairs, threshold=threshold)).withColumnRenamed("doc", "first")
+    classes = known.select("doc_id", "content").join(copies, "content").join(labels, "first", "left").groupBy(
+        "doc_id").agg(F.min(F.coalesce("label", "first")).alias("class_id"))
     return sketched.select("doc_id").join(classes, "doc_id", "left")
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm.clusters import classes_within, components
+from atelier.llm.clusters import classes_within, clusters_by_key
 from atelier.llm.common import id_and_text, read, stored
 from atelier.llm.wordhash import LOWER, mixed, word_bounds, word_hashes
 
@@ -227,9 +227,7 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     "signature-tree")
     spread = worded.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
         F.col("doc_id").alias("doc"), F.explode("keys").alias("key"))
-    crowded = spread.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
-    near = spread.join(crowded, "key").filter("doc != first").select(F.col("doc").alias("a"), F.col("first").alias("b"))
-    clusters = components(near).select(F.col("doc").alias("doc_id"), F.col("label").alias("cluster"))
+    clusters = clusters_by_key(spread).withColumnRenamed("doc", "doc_id")
 
     def sets(batches):
         for batch in batches:
