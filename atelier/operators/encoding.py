@@ -9,7 +9,7 @@ numbers numerically). Numeric columns are encoded too.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,27 +19,28 @@ from atelier.operators.joins import is_small
 from atelier.operators.numbering import dense_positions
 from atelier.session import reliable_checkpoint
 
-# The token list is a small fixed vocabulary; a table larger than this is an error.
-MAX_TOKENS = 10_000
+# Up to so many tokens are written into the plan; a longer list is joined.
+LISTED_TOKENS = 10_000
 
 
-def token_list(tokens: DataFrame, column: str = "token") -> list[str]:
-    """The missing-value tokens as a Python list, after a size check."""
-    rows = tokens.select(column).where(F.col(column).isNotNull()).distinct().limit(MAX_TOKENS + 1).collect()
-    if len(rows) > MAX_TOKENS:
-        raise ValueError(f"more than {MAX_TOKENS} missing-value tokens")
-    return [r[0] for r in rows]
+def null_tokens(df: DataFrame, tokens: Sequence[str] | DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Replace string values equal to one of ``tokens`` by null; other columns stay.
 
-
-def null_tokens(df: DataFrame, tokens: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """Replace string values equal to one of ``tokens`` by null; other columns stay."""
+    ``tokens`` is a list or a table with a column ``token``.
+    """
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    targets = set(columns) if columns is not None else set(strings)
-    toks = list(tokens)
-    return df.select(*[
-        (F.when(F.col(f.name).isin(toks), F.lit(None).cast("string")).otherwise(F.col(f.name))
-         .alias(f.name)) if f.name in targets and f.name in strings else F.col(f.name)
-        for f in df.schema.fields])
+    targets = [c for c in strings if columns is None or c in columns]
+    if isinstance(tokens, DataFrame):
+        table = tokens.select("token").filter("token is not null").distinct()
+        listed = [row.token for row in table.limit(LISTED_TOKENS + 1).collect()]
+        if len(listed) > LISTED_TOKENS:
+            out = df
+            for c in targets:
+                token = table.select(F.col("token").alias(c), F.lit(True).alias("_missing"))
+                out = out.join(token, c, "left").withColumn(c, F.when(F.col("_missing").isNull(), F.col(c))).drop("_missing")
+            return out.select(*df.columns)
+        tokens = listed
+    return df.withColumns({c: F.when(~F.col(c).isin(list(tokens)), F.col(c)) for c in targets}) if targets else df
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,13 +51,8 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def label_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column, text, number, code`` for every distinct value of every column.
-
-    One unpivot and one distinct give all values; a single ordered numbering
-    over (column, text, number) gives global positions, and a column's codes
-    are its positions minus the column's first position.
-    """
+def _values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column``, ``text`` and ``number`` of every distinct value: one unpivot, one distinct."""
     kinds = {f.name: f.dataType for f in df.schema.fields}
     cells = []
     for c in columns:
@@ -65,13 +61,34 @@ def label_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.lit(c).alias("column"),
             (F.lit(None).cast("string") if numeric else F.col(c).cast("string")).alias("text"),
             (F.col(c).cast("double") if numeric else F.lit(None).cast("double")).alias("number")))
-    values = df.select(F.explode(F.array(*cells)).alias("v")).select("v.*").distinct()
+    return df.select(F.explode(F.array(*cells)).alias("v")).select("v.*").distinct()
+
+
+def _coded(values: DataFrame) -> DataFrame:
+    """Give the values of each column codes from 0: one ordered numbering of all of
+    them, less the first position of the column."""
     numbered = dense_positions(values, ["column", "text", "number"], "_pos")
     starts = numbered.groupBy("column").agg(F.min("_pos").alias("_start"))
     # one row per encoded column
-    return reliable_checkpoint(
-        numbered.join(F.broadcast(starts), "column")
-        .select("column", "text", "number", (F.col("_pos") - F.col("_start")).alias("code")))
+    return numbered.join(F.broadcast(starts), "column").select(
+        "column", "text", "number", (F.col("_pos") - F.col("_start")).alias("code"))
+
+
+def label_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column, text, number, code`` for every distinct value of every column."""
+    return reliable_checkpoint(_coded(_values(df, columns)))
+
+
+def extended_dictionary(dictionary: DataFrame, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The dictionary with the values of ``df`` that it lacks. They get each column's
+    next free codes in ascending order; codes given before stay."""
+    known = F.col("v.column").eqNullSafe(F.col("d.column")) & F.col("v.text").eqNullSafe(F.col("d.text")) \
+        & F.col("v.number").eqNullSafe(F.col("d.number"))
+    new = _coded(_values(df, columns).alias("v").join(dictionary.alias("d"), known, "left_anti"))
+    free = dictionary.groupBy("column").agg((F.max("code") + 1).alias("_free"))
+    return reliable_checkpoint(dictionary.select("column", "text", "number", "code").unionByName(
+        new.join(F.broadcast(free), "column", "left").select(
+            "column", "text", "number", (F.col("code") + F.coalesce("_free", F.lit(0))).alias("code"))))
 
 
 def encode(df: DataFrame, dictionary: DataFrame, columns: Sequence[str],

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.operators.encoding import (
-    drop_incomplete, encode, label_dictionary, null_tokens, number_rows, token_list)
+    drop_incomplete, encode, extended_dictionary, label_dictionary, null_tokens, number_rows)
+from atelier.operators.numbering import dense_positions
 from atelier.operators.sampling import sample_ratings
 from atelier.operators.similarity import item_id_from_text, similar_items
-from atelier.session import new_run_dir, reliable_checkpoint
-from atelier.sources.item_records import parse_item_lines, read_item_text
+from atelier.session import new_run_dir, reliable_checkpoint, written_once
+from atelier.sources.csv_files import parse_files
+from atelier.sources.item_records import ParsedItems, parse_item_lines, read_item_text
 from atelier.sources.ratings import rating_text_lines, write_clustered, write_text
 from atelier.sources.tables import read_table
 
@@ -34,8 +36,7 @@ DEFAULT_SEED = 20260601
 
 def catalog_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export with every exact missing-value token replaced by null."""
-    tokens = token_list(read_table(spark, data_dir, "missing_tokens"))
-    return null_tokens(read_table(spark, data_dir, "catalog_raw"), tokens)
+    return null_tokens(read_table(spark, data_dir, "catalog_raw"), read_table(spark, data_dir, "missing_tokens"))
 
 
 def catalog_drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +137,80 @@ def _written_items(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     return parse_item_lines(read_item_text(spark, path)).items
 
 
+def catalog_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The product rows of all delivered CSV files. Records that can't be read are
+    written to ``<out>/rejects`` with the reason."""
+    out = out_dir or new_run_dir(spark, "catalog_csv_load")
+    parsed = reliable_checkpoint(parse_files(
+        read_table(spark, data_dir, "catalog_csv"), read_table(spark, data_dir, "missing_tokens")))
+    written_once(parsed.filter("reason is not null").select("file_no", "record_no", "reason"), f"{out}/rejects",
+                 lambda df, path: df.write.parquet(path))
+    return parsed.filter("reason is null").drop("reason")
+
+
+def catalog_append_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Newly delivered products as encoded records that continue the stored catalogue.
+
+    ``<out>`` holds the catalogue's JSON lines (``stored``), those of the new products
+    (``appended``) and the extended label ``dictionary``. Each part is written once:
+    a run with the same ``out_dir`` after a stop completes what is missing.
+    """
+    out = out_dir or new_run_dir(spark, "catalog_append_products")
+    save = lambda df, path: df.write.parquet(path)
+    text = lambda df, path: encoded_lines(df).select(F.col("line").alias("value")).write.text(path)
+    kept = catalog_drop_incomplete(spark, data_dir).drop(*DROPPED)
+    codes = spark.read.parquet(written_once(label_dictionary(kept, FEATURES), f"{out}/codes", save))
+    ids = number_rows(kept.select("line_no"), "line_no", "ItemID")
+    stored = encode(kept, codes, FEATURES, keep=("line_no",)).join(ids, "line_no").select("ItemID", *FEATURES)
+    written_once(stored, f"{out}/stored", text)
+    new = reliable_checkpoint(drop_incomplete(catalog_csv_load(spark, data_dir, f"{out}/csv"), RAW_COLUMNS).drop(*DROPPED))
+    extended = spark.read.parquet(written_once(extended_dictionary(codes, new, FEATURES), f"{out}/dictionary", save))
+    numbered = dense_positions(new, ["file_no", "record_no"], "ItemID").withColumn(
+        "ItemID", F.col("ItemID") + 1 + ids.count())
+    records = encode(numbered, extended, FEATURES, keep=("ItemID",)).select("ItemID", *FEATURES)
+    appended = spark.read.parquet(written_once(records, f"{out}/records", save))
+    written_once(appended, f"{out}/appended", text)
+    return appended
+
+
+def compared_codes(prepared: DataFrame, items: DataFrame) -> DataFrame:
+    """``ItemID``, ``column``, the code ``prepared`` and the value ``read``, either null if
+    there is none. ``items`` are ``item_id`` and ``features``."""
+    cells = lambda pairs: F.explode(F.array(*[F.struct(F.lit(c).alias("column"), value(c).alias("value")) for c, value in pairs]))
+    ours = prepared.select("ItemID", cells([(c, lambda c: F.col(c).cast("double")) for c in FEATURES]).alias("c")).select(
+        "ItemID", "c.column", F.col("c.value").alias("prepared"))
+    theirs = items.select(F.col("item_id").alias("ItemID"), cells(
+        [(c, lambda c: F.try_element_at("features", F.lit(c))) for c in FEATURES]).alias("c")).select(
+        "ItemID", "c.column", F.col("c.value").alias("read")).filter("read is not null")
+    return ours.join(theirs, ["ItemID", "column"], "full")
+
+
+def catalog_encoded_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the encoded catalogue, read it back and count, for each column, the codes that came back.
+
+    Every deviation is written to ``<out>/deviations`` and every line that can't be
+    read to ``<out>/unreadable``.
+    """
+    out = out_dir or new_run_dir(spark, "catalog_encoded_roundtrip")
+    records = prepared(spark, data_dir)
+    back = parse_item_lines(read_item_text(spark, write_encoded(records, out)))
+    return roundtrip_report(records, back, out)
+
+
+def roundtrip_report(records: DataFrame, back: ParsedItems, out: str) -> DataFrame:
+    """Compare prepared ``records`` with those read ``back``; deviations go to ``out``."""
+    cells = reliable_checkpoint(compared_codes(records, back.items))
+    cells.filter("not (prepared <=> read)").write.parquet(f"{out}/deviations")
+    back.rejects.write.parquet(f"{out}/unreadable")
+    count = lambda condition: F.count(F.when(F.expr(condition), 1))
+    columns = records.sparkSession.createDataFrame([(c,) for c in FEATURES], "column string")
+    counts = cells.groupBy("column").agg(
+        F.count("prepared").alias("n_prepared"), count("prepared = read").alias("n_equal"),
+        count("prepared != read").alias("n_different"), count("read is null").alias("n_missing"),
+        count("prepared is null").alias("n_extra"), F.sum("read").cast("long").alias("code_sum"))
+    return columns.join(F.broadcast(counts), "column", "left").na.fill(0)    # one row for each column
+
+
 def catalog_similar_items(spark: SparkSession, data_dir: str, query: str = "11", k: int = 5,
                           out_dir: str | None = None) -> DataFrame:
     """Prepare, write and read back the catalogue, then the five most similar

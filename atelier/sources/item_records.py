@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier.session import reliable_checkpoint
@@ -104,7 +104,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     item_id = (
         F.when(id_type.rlike(_INTEGER_TYPE),
                F.expr(f"try_variant_get(try_element_at(_m, '{ID_KEY}'), '$', 'bigint')"))
-        .when((id_type == "STRING") & id_text.rlike("^[0-9]+$"),
+        .when((id_type == "STRING") & id_text.rlike(r"^[0-9]+\z"),
               F.expr(f"try_cast(try_variant_get(try_element_at(_m, '{ID_KEY}'), '$', 'string') as bigint)")))
     features = F.map_filter(F.col("_m"), lambda k, v: k != F.lit(ID_KEY))
     typed = obj.select(
@@ -172,6 +172,3 @@ def accepted_items(spark, data_dir: str) -> ParsedItems:
     from atelier.sources.tables import table_path
     return parse_item_lines(read_item_lines(spark, table_path(data_dir, "item_records")))
 
-
-def feature_value(name: str) -> Column:
-    return F.try_element_at(F.col("features"), F.lit(name))
