@@ -75,6 +75,16 @@ def finished_copy(spark: SparkSession, path: str) -> str | None:
     return min(str(status.getPath().getParent()) for status in done) if done else None
 
 
+def finished_batches(spark: SparkSession, path: str) -> list[str]:
+    """One completed folder for each batch below ``path``, oldest batch first."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/*/_SUCCESS")
+    done = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    of = {folder.rpartition("/")[0]: folder for folder in sorted(
+        (str(status.getPath().getParent()) for status in done), reverse=True)}
+    return [of[batch] for batch in sorted(of, key=lambda name: int(name.rpartition("=")[2]))]
+
+
 def written_once(df, path: str, write) -> str:
     """Write ``df`` below ``path`` unless an earlier run completed that; return the folder.
 

@@ -80,11 +80,12 @@ class ParsedItems:
             "item_id", F.explode("features").alias("feature", "value"))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """``line_no, line, item_id, reason, features`` for every line (reason null when acceptable)."""
+def classify_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """``line_no, line, item_id, reason, features`` for every line (reason null when
+    acceptable), and the columns to ``keep``."""
     trimmed = F.regexp_replace(F.col("line"), _JSON_BLANKS, "")
     parsed = lines.select(
-        "line_no", "line", trimmed.alias("_trim"),
+        *keep, "line_no", "line", trimmed.alias("_trim"),
         F.expr("try_parse_json(line)").alias("_v"),
         # the parser ignores what follows a value; where a brace closes before the
         # end, brackets of both kinds tell if the line is one value and nothing else
@@ -96,7 +97,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         & F.expr("schema_of_variant(_v)").startswith("OBJECT")
         & F.col("_trim").startswith("{") & F.col("_trim").endswith("}"))
     obj = parsed.select(
-        "line_no", "line", is_object.alias("_obj"),
+        *keep, "line_no", "line", is_object.alias("_obj"),
         F.when(is_object, F.expr("try_variant_get(_v, '$', 'map<string,variant>')")).alias("_m"))
     id_value = F.try_element_at(F.col("_m"), F.lit(ID_KEY))
     id_type = F.expr(f"schema_of_variant(try_element_at(_m, '{ID_KEY}'))")
@@ -108,7 +109,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
               F.expr(f"try_cast(try_variant_get(try_element_at(_m, '{ID_KEY}'), '$', 'string') as bigint)")))
     features = F.map_filter(F.col("_m"), lambda k, v: k != F.lit(ID_KEY))
     typed = obj.select(
-        "line_no", "line", "_obj",
+        *keep, "line_no", "line", "_obj",
         id_value.isNotNull().alias("_has_id"),
         item_id.alias("item_id"),
         features.alias("_f"))
@@ -122,7 +123,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("_f") == 0, F.lit("no_features"))
         .when(bad_value, F.lit("bad_value")))
     return typed.select(
-        "line_no", "line", "item_id", reason.alias("reason"),
+        *keep, "line_no", "line", "item_id", reason.alias("reason"),
         F.when(reason.isNull(), F.transform_values(
             F.col("_f"), lambda k, v: F.try_variant_get(v, "$", "double"))).alias("features"))
 

@@ -230,16 +230,18 @@ def event_recommendations(events: DataFrame, vectors: DataFrame, stored_valid: D
         "score", F.col("aux").alias("log_scale"))
 
 
-ITEM_REF_QUOTED = r'^"(.*)"$'
+ITEM_REF_QUOTED = r'(?s)^"(.*)"\z'
 
 
 def parse_item_refs(requests: DataFrame) -> DataFrame:
-    """Add ``item_id`` (null when ``item_ref`` does not parse): trim spaces and
-    tabs, drop one pair of enclosing double quotes, then require ASCII digits."""
-    trimmed = F.regexp_replace(F.col("item_ref"), r"^[ \t]+|[ \t]+$", "")
+    """Add ``readable`` and ``item_id``: trim spaces and tabs, drop one pair of enclosing
+    double quotes, then require ASCII digits. A number larger than any id is readable,
+    but names no item."""
+    trimmed = F.regexp_replace(F.col("item_ref"), r"^[ \t]+|[ \t]+\z", "")
     inner = F.when(trimmed.rlike(ITEM_REF_QUOTED), F.regexp_extract(trimmed, ITEM_REF_QUOTED, 1)) \
         .otherwise(trimmed)
-    return requests.withColumn("item_id", F.when(inner.rlike("^[0-9]+$"), inner.try_cast("long")))
+    readable = F.coalesce(inner.rlike(r"^[0-9]+\z"), F.lit(False))
+    return requests.withColumns({"readable": readable, "item_id": F.when(readable, inner.try_cast("long"))})
 
 
 def run_request_feed(spark: SparkSession, source: str, items: DataFrame, out: str, k: int = 10,
@@ -251,7 +253,7 @@ def run_request_feed(spark: SparkSession, source: str, items: DataFrame, out: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_item_refs(batch)
-        (parsed.where(F.col("item_id").isNull()).select("request_id", "item_ref", "requested_at")
+        (parsed.where("not readable").select("request_id", "item_ref", "requested_at")
          .write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}"))
         ok = parsed.where(F.col("item_id").isNotNull()).select("request_id", "item_id")
         best = neighbours(items, k, queries=ok.select("item_id"))
