@@ -1,17 +1,19 @@
 """Document fingerprints: a homomorphic multiset hash over paragraphs.
 
-A document is the multiset of its paragraphs. Each paragraph has a wide vector,
-the sum of one bit vector per clause hashed from it, and a fingerprint is the
-sum of its paragraphs' vectors, lane by lane, modulo ``2 ** LANE_BITS``. So the
-order of paragraphs doesn't matter, and a paragraph is inserted or deleted by
-adding or subtracting its own fingerprint, without the rest of the text.
-
-Read as sums of +1 and -1, two fingerprints also tell how much the documents
-share: the squared length of their difference grows with the clauses in which
-they differ.
-
-Lanes lie four to a long, each with a spare bit above it that catches the carry
-and is cleared after every addition. Everything is plain column expressions.
+A document is the multiset of its paragraphs. Each paragraph has a wide vector
+hashed from it, and a fingerprint is the sum of its paragraphs' vectors, lane by
+lane, modulo powers of two. So the order of paragraphs doesn't matter, and a
+paragraph is inserted or deleted by adding or subtracting its own fingerprint,
+without the rest of the text.
+
+The vector has two parts. ``PARAGRAPH_BITS`` wide lanes are hashed from the whole
+paragraph: they decide whether two documents have the same paragraphs. Narrow lanes
+are the sum of one bit vector for each of its clauses. Read as sums of +1 and -1,
+they tell how much two documents share: the squared length of their difference
+grows with the clauses in which they differ.
+
+Narrow lanes lie four to a long, each with a spare bit above it that catches the
+carry and is cleared after every addition. Everything is plain column expressions.
 """
 
 from __future__ import annotations
@@ -23,11 +25,16 @@ from atelier.llm.common import id_and_text, read
 
 LANE_BITS, LANE_STRIDE, LANES_PER_WORD = 14, 15, 4
 SEEDS = (0, 1)   # one 64-bit hash of a clause for each; 60 of its bits are used
+PARAGRAPH_SEEDS = (2, 3)   # one wide lane for each
+PARAGRAPH_BITS = 60
+PARAGRAPH_ENDS = r"\n+"
 CLAUSE_ENDS = r"[\n.,;:!?]+"   # a new line ends a paragraph and with it a clause
 _LANE = (1 << LANE_BITS) - 1
 _ONES = sum(1 << LANE_STRIDE * lane for lane in range(LANES_PER_WORD))
 _LANES = _LANE * _ONES
 _SPARE = (_LANE + 1) * _ONES
+_NARROW_WORDS = len(SEEDS) * LANE_STRIDE + 1   # the last one counts clauses
+_WIDE = (1 << PARAGRAPH_BITS) - 1
 BUCKETS_PER_PARTITION = 8
 
 
@@ -37,15 +44,23 @@ def _let(value: Column, body) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text: packed lanes, then the number of clauses.
+    """The fingerprint of a text: packed narrow lanes, the number of clauses, wide lanes.
 
-    The empty text, like a null one, has only zeros.
+    Texts have equal fingerprints if they have the same paragraphs, in any order; empty
+    lines don't count. The empty text, like a null one, has only zeros.
     """
-    clauses = F.filter(F.split(F.coalesce(text, F.lit("")), CLAUSE_ENDS), lambda c: c != "")
+    pieces = lambda ends: F.filter(F.split(F.coalesce(text, F.lit("")), ends), lambda piece: piece != "")
     hashes = lambda found: F.array(*[_hashes(found, seed) for seed in SEEDS])
-    return _let(_let(clauses, hashes), lambda both: F.array(
+    narrow = _let(_let(pieces(CLAUSE_ENDS), hashes), lambda both: F.array(
         *[_lanes(both[i], shift) for i in range(len(SEEDS)) for shift in range(LANE_STRIDE)],
         F.size(both[0]).cast("long").bitwiseAND(_LANE)))
+    wide = _let(pieces(PARAGRAPH_ENDS), lambda found: F.array(*[_wide_lane(found, seed) for seed in PARAGRAPH_SEEDS]))
+    return F.concat(narrow, wide)
+
+
+def _wide_lane(paragraphs: Column, seed: int) -> Column:
+    return F.aggregate(_hashes(paragraphs, seed), F.lit(0).cast("long"),
+                       lambda total, h: (total + h.bitwiseAND(_WIDE)).bitwiseAND(_WIDE))
 
 
 def _hashes(clauses: Column, seed: int) -> Column:
@@ -58,18 +73,32 @@ def _lanes(hashes: Column, shift: int) -> Column:
         total + F.shiftrightunsigned(h, shift).bitwiseAND(_ONES)).bitwiseAND(_LANES))
 
 
+def _narrow(words: Column) -> Column:
+    return F.slice(words, 1, _NARROW_WORDS)
+
+
+def _wide(words: Column) -> Column:
+    return F.slice(words, _NARROW_WORDS + 1, len(PARAGRAPH_SEEDS))
+
+
+def _narrow_difference(whole: Column, part: Column) -> Column:
+    return F.zip_with(_narrow(whole), _narrow(part), lambda a, b: (a.bitwiseOR(_SPARE) - b).bitwiseAND(_LANES))
+
+
 def inserted(whole: Column, part: Column) -> Column:
     """The fingerprint of a document after paragraphs are added to it."""
-    return F.zip_with(whole, part, lambda a, b: (a + b).bitwiseAND(_LANES))
+    return F.concat(F.zip_with(_narrow(whole), _narrow(part), lambda a, b: (a + b).bitwiseAND(_LANES)),
+                    F.zip_with(_wide(whole), _wide(part), lambda a, b: (a + b).bitwiseAND(_WIDE)))
 
 
 def deleted(whole: Column, part: Column) -> Column:
     """The fingerprint of a document after paragraphs are taken out of it."""
-    return F.zip_with(whole, part, lambda a, b: (a.bitwiseOR(_SPARE) - b).bitwiseAND(_LANES))
+    return F.concat(_narrow_difference(whole, part), F.zip_with(
+        _wide(whole), _wide(part), lambda a, b: (a.bitwiseOR(_WIDE + 1) - b).bitwiseAND(_WIDE)))
 
 
 def _length(words: Column) -> Column:
-    """Squared length of a fingerprint read as sums of +1 and -1 per clause."""
+    """Squared length of narrow lanes read as sums of +1 and -1 per clause."""
     half = (_LANE + 1) // 2
     clauses = F.element_at(words, -1)
 
@@ -85,9 +114,9 @@ def _length(words: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """About how much of two documents is shared, from 0 to 1, by fingerprints alone."""
-    own = _length(a) + _length(b)
+    own = _length(_narrow(a)) + _length(_narrow(b))
     return F.when(own == 0, F.lit(1.0)).otherwise(
-        F.greatest(F.lit(0.0), F.lit(1.0) - _length(deleted(a, b)) / own))
+        F.greatest(F.lit(0.0), F.lit(1.0) - _length(_narrow_difference(a, b)) / own))
 
 
 def as_text(fingerprint_: Column) -> Column:

@@ -116,6 +116,15 @@ def test_encoded_corpus_is_in_mixed_order(spark, texts):
     assert [(r.doc_id, r.slot, r.place) for r in rows] == [(r.doc_id, r.slot, r.place) for r in order]
 
 
+def test_fingerprints_tell_paragraphs_apart(spark):
+    texts = ["It rained. We left.\nHe slept.", "It rained.\nWe left. He slept.", "It rained. He slept.\nWe left.",
+             "1.5", "5.1", "!!!", "", "again\n" * 16_384, "again." * 16_384]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert df.select(multiset_hash.as_text(multiset_hash.fingerprint(df.text))).distinct().count() == len(texts)
+    same = spark.createDataFrame([("a. b\n\nc",), ("c\na. b\n",)], "text string")
+    assert same.select(multiset_hash.fingerprint(same.text).alias("f")).distinct().count() == 1
+
+
 def test_fingerprints_add_up_and_ignore_order(spark):
     row = [("one two.\nthree", "four, five", "four, five\none two.\nthree", "three\none two.\nfour, five")]
     df = spark.createDataFrame(row, "a string, b string, ab string, ba string")
