@@ -13,10 +13,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier.llm.common import stored
+from atelier.llm.wordhash import mixed
 
 BLOCK_DOCS = 2048
 BLOCK_ITEMS = 1_000_000    # all items of a block's documents
@@ -64,6 +66,33 @@ def clusters_by_key(spread: DataFrame) -> DataFrame:
         F.col("doc").alias("a"), F.col("first").alias("b"))).withColumnRenamed("label", "cluster")
 
 
+def clusters_by_keys(lists: DataFrame) -> DataFrame:
+    """``doc`` and ``cluster`` of all that are connected by common keys; ``lists`` hold ``doc`` and its array of ``keys``.
+
+    Whatever shares keys within a batch is joined there. A key is then shuffled once
+    for a batch and not for every document that has it.
+    """
+
+    def run(batches):
+        for batch in batches:
+            docs, row = np.unique(np.asarray(batch.column(0)), return_inverse=True)
+            owner = np.repeat(row, np.asarray(pc.list_value_length(batch.column(1))))
+            keys, first, group = np.unique(np.asarray(batch.column(1).flatten()), return_index=True, return_inverse=True)
+            first = owner[first]
+            shared = owner != first[group]
+            labels = joined_labels(len(docs), owner[shared], first[group][shared])
+            moved = np.flatnonzero(labels != np.arange(len(docs)))
+            roots = np.unique(labels[moved])
+            key_of = lambda at: mixed(docs[at].view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([keys, key_of(labels[moved]), key_of(roots)])),
+                 pa.array(docs[np.concatenate([labels[first], moved, roots])])], ["key", "doc"])
+
+    held = lists.select("doc", "keys").mapInArrow(run, "key long, doc long")
+    links = held.select(F.col("doc").alias("a"), F.min("doc").over(Window.partitionBy("key")).alias("b"))
+    return components(links).withColumnRenamed("label", "cluster")
+
+
 def joined_labels(n: int, a: np.ndarray, b: np.ndarray, labels: np.ndarray | None = None) -> np.ndarray:
     """The smallest position reachable from each of ``n`` by the links ``a`` to ``b``."""
     labels = np.arange(n) if labels is None else labels

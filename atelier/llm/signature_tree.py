@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm.clusters import classes_within, clusters_by_key
+from atelier.llm.clusters import classes_within, clusters_by_keys
 from atelier.llm.common import id_and_text, read, stored
 from atelier.llm.wordhash import LOWER, mixed, word_bounds, word_hashes
 
@@ -225,9 +225,10 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # one document stands for all with its shingles
     firsts = stored(worded.filter("doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("first")),
                     "signature-tree")
-    spread = worded.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("doc"), F.explode("keys").alias("key"))
-    clusters = clusters_by_key(spread).withColumnRenamed("doc", "doc_id")
+    # equal sets have equal keys, so clusters are of contents first
+    node = F.xxhash64("content").alias("doc")
+    clusters = clusters_by_keys(worded.select(node, "keys")).join(
+        firsts.select(node, F.col("first").alias("doc_id")), "doc").drop("doc")
 
     def sets(batches):
         for batch in batches:
