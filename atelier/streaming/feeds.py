@@ -1,21 +1,19 @@
 """Structured Streaming jobs over the rating-event feed and the request feed.
 
 Every job reads its feed with ``readStream`` and handles each micro-batch in
-``foreachBatch``. A batch writes only into folders named after its batch id
-(``.../batch=N``), overwriting them, so a batch replayed after a stop writes
-the same files again; the checkpoint's commit log makes every batch count
-once. Events already kept by an earlier batch are removed with an anti-join
-on ``event_id`` against the earlier batches' output, which is the
-deduplication state and grows only with distinct events.
-
-Within a batch, copies of one event are reduced to the earliest arrival with
-an aggregate (``min`` of a struct whose fields give the tie order), so a
-heavily redelivered event never gathers its copies in one task.
+``foreachBatch``. What a batch leaves is written below ``.../batch=N``, each
+attempt in a folder of its own, and readers take one completed attempt of every
+batch. So a batch replayed after a stop counts once, and nothing that an earlier
+run wrote is removed.
+
+Which events have come before is kept in keyed streaming state: a batch costs
+its own events, however many there were in the past.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +23,28 @@ from atelier.functions.ranking import top_k_per_group
 from atelier.operators.blocked import blocked_top_k
 from atelier.operators.joins import broadcast_if_small
 from atelier.operators.recommend import weighted_history
-from atelier.session import finished_copy, written_once
+from atelier.session import finished_batches, finished_copy, written_once
 from atelier.sources.ratings import RATING_MAX, RATING_MIN, rating_reason, write_clustered
 
-EVENT_COLUMNS = ("event_id", "user_id", "item_id", "rating", "event_time", "arrival_time")
 LATE_AFTER = "INTERVAL 1 HOUR"
 
+# what the jobs leave for every batch
+OUTPUTS = {
+    "deduped": "event_id long, user_id long, item_id long, rating int, event_time timestamp, arrival_time timestamp",
+    "rejects": "event_id long, reason string",
+    "counts": "day date, n_events long, n_valid long, n_late long",
+    "ratings": "user_id long, item_id long, rating int",
+    "recs": "event_id long, user_id long, rank long, item_id long, score double, log_scale double",
+    "answers": "request_id long, query_id long, rank long, item_id long, similarity double",
+}
+
+# state outgrows memory, and a batch saves only what it changed
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A parquet feed as a stream. ``path`` is a folder that receives files, or a
@@ -52,43 +66,41 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
+def _save(df: DataFrame, path: str) -> None:
+    df.write.parquet(path)
 
-def earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """Output of batches before ``batch_id`` (a replayed batch ignores its own)."""
-    if not _exists(spark, folder):
-        return None
-    return spark.read.parquet(folder).where(F.col("batch") < batch_id).drop("batch")
 
+def first_copies(events: DataFrame) -> DataFrame:
+    """The events of a stream that no earlier batch had, each by its earliest copy.
 
-def earliest_copies(batch: DataFrame) -> DataFrame:
-    """One row per event_id: the copy with the earliest arrival, ties by user,
-    item, rating and event time ascending with nulls last."""
-    key = F.struct(
+    Copies in one batch are ordered by arrival, then user, item, rating and event
+    time, nulls last. They are reduced before the shuffle, so an event sent very often
+    fills no task. Later copies are dropped however late they come, so state holds one
+    row for every event. Run it in update mode. Its number of partitions is fixed by
+    ``spark.sql.shuffle.partitions`` when the stream first starts.
+    """
+    copy = F.struct(
         F.col("arrival_time").alias("a"), F.col("user_id").alias("u"), F.col("item_id").alias("i"),
         F.col("rating").isNull().alias("rn"), F.col("rating").alias("r"),
         F.col("event_time").isNull().alias("tn"), F.col("event_time").alias("t"))
-    best = batch.groupBy("event_id").agg(F.min(key).alias("k"))
-    return best.select(
+    # all rows of a batch have one current time, which a replay repeats
+    seen = events.select("event_id", copy.alias("copy"), F.current_timestamp().alias("taken"))
+    known = seen.groupBy("event_id").agg(
+        F.min("copy").alias("k"), F.min("taken").alias("first"), F.max("taken").alias("last"))
+    return known.where("first = last").select(
         "event_id", F.col("k.u").alias("user_id"), F.col("k.i").alias("item_id"),
         F.col("k.r").alias("rating"), F.col("k.t").alias("event_time"),
         F.col("k.a").alias("arrival_time"))
 
 
-def new_events(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> DataFrame:
-    """Deduplicate one micro-batch against itself and all earlier batches, write
-    the new events to ``<out>/deduped/batch=N`` and return them as written."""
-    cand = earliest_copies(batch)
-    seen = earlier_batches(spark, f"{out}/deduped", batch_id)
-    if seen is not None:
-        cand = cand.join(seen.select("event_id"), "event_id", "left_anti")
-    target = f"{out}/deduped/batch={batch_id}"
-    cand.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def keep_events(spark: SparkSession, fresh: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Write a batch of ``first_copies`` to ``<out>/deduped`` and return it as written.
+
+    A replayed batch is written again, because only then does its state advance.
+    """
+    target = f"{out}/deduped/batch={batch_id}/{uuid.uuid4().hex}"
+    fresh.write.parquet(target)
+    return spark.read.schema(OUTPUTS["deduped"]).parquet(target)
 
 
 def classify_events(events: DataFrame, item_ids: DataFrame) -> DataFrame:
@@ -106,11 +118,19 @@ def daily_counts(events: DataFrame) -> DataFrame:
         F.count(F.when(F.col("event_time").isNotNull() & late, 1)).alias("n_late"))
 
 
-def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Run ``handler(batch_df, batch_id)`` over everything available, then stop."""
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    conf = stream.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        conf.set(key, value)
+    try:    # a started query has settings of its own
+        query = (stream.writeStream.foreachBatch(handler).outputMode(mode)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
     query.awaitTermination()
 
 
@@ -130,28 +150,32 @@ def run_event_feed(spark: SparkSession, source: str, item_ids: DataFrame | None,
         written_once(stored_valid.select("user_id", "item_id", "rating"), f"{out}/stored", write_clustered)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_events(spark, batch, batch_id, out)
+        fresh = keep_events(spark, batch, batch_id, out)
         if item_ids is None:
             return
         classified = classify_events(fresh, item_ids)
-        (classified.where(F.col("reason").isNotNull()).select("event_id", "reason")
-         .write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}"))
-        daily_counts(classified).write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+        written_once(classified.where(F.col("reason").isNotNull()).select("event_id", "reason"),
+                     f"{out}/rejects/batch={batch_id}", _save)
+        written_once(daily_counts(classified), f"{out}/counts/batch={batch_id}", _save)
         if stored_valid is None:
             return
         valid = classified.where(F.col("reason").isNull()).select(
             "user_id", "item_id", F.col("rating").cast("int").alias("rating"))
-        write_clustered(valid, f"{out}/ratings/batch={batch_id}", mode="overwrite")
+        written_once(valid, f"{out}/ratings/batch={batch_id}", write_clustered)
 
-    run_stream(table_stream(spark, source, max_files_per_trigger), handle, f"{out}/_checkpoint")
+    run_stream(first_copies(table_stream(spark, source, max_files_per_trigger)), handle,
+               f"{out}/_checkpoint", mode="update")
 
 
 def event_outputs(spark: SparkSession, out: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/{name}").drop("batch")
+    """One of the ``OUTPUTS`` over all batches; without rows if there was no batch."""
+    batches = finished_batches(spark, f"{out}/{name}")
+    return (spark.read.schema(OUTPUTS[name]).parquet(*batches) if batches
+            else spark.createDataFrame([], OUTPUTS[name]))
 
 
 def total_counts(spark: SparkSession, out: str) -> DataFrame:
-    parts = spark.read.parquet(f"{out}/counts")
+    parts = event_outputs(spark, out, "counts")
     return parts.groupBy("day").agg(
         F.sum("n_events").cast("long").alias("n_events"),
         F.sum("n_valid").cast("long").alias("n_valid"),
@@ -167,10 +191,7 @@ def ratings_by_origin(spark: SparkSession, out: str) -> DataFrame:
     """Stored ratings and valid new events; ``fresh`` is true for the events."""
     stored = spark.read.parquet(finished_copy(spark, f"{out}/stored"))
     ratings = stored.select("user_id", "item_id", "rating", F.lit(False).alias("fresh"))
-    if not _exists(spark, f"{out}/ratings"):   # there was no batch yet
-        return ratings
-    events = spark.read.parquet(f"{out}/ratings")
-    return ratings.union(events.select("user_id", "item_id", "rating", F.lit(True)))
+    return ratings.union(event_outputs(spark, out, "ratings").select("user_id", "item_id", "rating", F.lit(True)))
 
 
 def event_recommendations(events: DataFrame, vectors: DataFrame, stored_valid: DataFrame,
@@ -253,13 +274,13 @@ def run_request_feed(spark: SparkSession, source: str, items: DataFrame, out: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_item_refs(batch)
-        (parsed.where("not readable").select("request_id", "item_ref", "requested_at")
-         .write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}"))
+        written_once(parsed.where("not readable").select("request_id", "item_ref", "requested_at"),
+                     f"{out}/rejects/batch={batch_id}", _save)
         ok = parsed.where(F.col("item_id").isNotNull()).select("request_id", "item_id")
         best = neighbours(items, k, queries=ok.select("item_id"))
         answers = ok.join(best, ok.item_id == best.query_id).select(
             "request_id", "query_id", "rank", best.item_id, "similarity")
-        answers.write.mode("overwrite").parquet(f"{out}/answers/batch={batch_id}")
+        written_once(answers, f"{out}/answers/batch={batch_id}", _save)
 
     run_stream(table_stream(spark, source, max_files_per_trigger), handle, f"{out}/_checkpoint")
 
@@ -269,9 +290,9 @@ def run_event_recommendations(spark: SparkSession, source: str, vectors: DataFra
                               max_files_per_trigger: int | None = None) -> None:
     """Answer every new deduped event with a valid rating into ``out/recs``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_events(spark, batch, batch_id, out)
+        fresh = keep_events(spark, batch, batch_id, out)
         ok = fresh.where(F.col("rating").between(RATING_MIN, RATING_MAX))
-        recs = event_recommendations(ok, vectors, stored_valid, k)
-        recs.write.mode("overwrite").parquet(f"{out}/recs/batch={batch_id}")
+        written_once(event_recommendations(ok, vectors, stored_valid, k), f"{out}/recs/batch={batch_id}", _save)
 
-    run_stream(table_stream(spark, source, max_files_per_trigger), handle, f"{out}/_checkpoint")
+    run_stream(first_copies(table_stream(spark, source, max_files_per_trigger)), handle,
+               f"{out}/_checkpoint", mode="update")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from conftest import items_df, ratings_df
 
+from atelier.streaming import feeds
 from atelier.streaming.feeds import (
     appended_ratings, event_outputs, parse_item_refs, run_event_feed, total_counts)
 
@@ -60,6 +62,39 @@ def test_restart_gives_the_same_result(spark, workdir):
     assert (dt.date(2026, 6, 1), 5, 3, 1) in counts
 
 
+def test_a_stopped_batch_is_taken_in_once(spark, workdir, monkeypatch):
+    source, out = f"{workdir}/src", f"{workdir}/out"
+    spark.createDataFrame(FIRST, SCHEMA).coalesce(1).write.parquet(source)
+    _run(spark, source, out)
+    spark.createDataFrame(SECOND, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+
+    def stop(classified):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:    # after the events and the rejects are written
+        broken.setattr(feeds, "daily_counts", stop)
+        with pytest.raises(Exception, match="stopped"):
+            _run(spark, source, out)
+    _run(spark, source, out)
+    # all events once more, with an arrival before the first: each has been taken in already
+    again = [(*row[:5], _t(-1)) for row in FIRST + SECOND] + [(7, 9, 1, 3, _t(0), _t(50))]
+    spark.createDataFrame(again, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    _run(spark, source, out)
+
+    deduped, rejects, counts, ratings = _state(spark, out)
+    assert [(r[0], r[5]) for r in deduped] == [
+        (1, _t(0.5)), (2, _t(2)), (3, _t(3)), (4, _t(4)), (5, _t(40)), (6, _t(41)), (7, _t(50))]
+    assert [r[0] for r in rejects] == [3, 4, 5]
+    assert sum(r[1] for r in counts) == 7
+    assert ratings == [(7, 1, 5), (7, 2, 4), (7, 3, 4), (9, 1, 3), (9, 3, 2)]
+
+
+def test_a_feed_without_events(spark, workdir):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{workdir}/src")
+    _run(spark, f"{workdir}/src", f"{workdir}/out")
+    assert _state(spark, f"{workdir}/out") == ([], [], [], [(7, 3, 4)])
+
+
 def test_request_refs(spark):
     refs = ["11", ' "12" ', "\t13 ", "n/a", "sku-1", "1,5", "14L", "１５", "", None, '" 16"', "0017"]
     df = spark.createDataFrame([(i, r) for i, r in enumerate(refs)], "request_id long, item_ref string")
