@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from atelier.functions.profile import with_log_scale
 from atelier.functions.ranking import top_k_per_group
-from atelier.operators.blocked import blocked_top_k
+from atelier.operators.listed import listed_top_k
 from atelier.operators.joins import broadcast_if_small
 from atelier.operators.recommend import weighted_history
 from atelier.session import finished_batches, finished_copy, written_once
@@ -243,7 +243,7 @@ def event_recommendations(events: DataFrame, vectors: DataFrame, stored_valid: D
     cands = vectors.select(F.col("item_id").alias("id"), F.col("z").alias("m"), F.lit(1.0).alias("norm"))
     # the event's own item is never a candidate: take one more, drop it, re-rank
     own = ev.select(F.col("event_id").alias("qid"), F.col("item_id").alias("cid"))
-    wider = blocked_top_k(queries, cands, k + 1, cosine=False, exclude=seen)
+    wider = listed_top_k(queries, cands, k + 1, exclude=seen)
     kept = wider.join(own, ["qid", "cid"], "left_anti")
     best = top_k_per_group(kept.drop("rank"), "qid", "score", "cid", k)
     return best.join(ev.select(F.col("event_id").alias("qid"), "user_id"), "qid").select(
