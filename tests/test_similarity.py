@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from conftest import items_df
 
@@ -110,3 +112,22 @@ def test_blocked_neighbours_match_brute_force(spark):
         exp = _brute_force_top(rows, q, 5)
         assert [(j, s) for _, j, s in sorted(got.get(q, []))] == exp, q
         assert [(j, s) for _, j, s in sorted(got_small.get(q, []))] == exp, q
+
+
+def test_a_block_of_queries_is_scored_against_near_candidates_only(monkeypatch):
+    from atelier.operators import blocked
+    draw = np.random.default_rng(4)
+    values = draw.normal(size=(4000, 3))
+    values[3000:] = values[0]      # a thousand copies
+    side = pd.DataFrame({"id": np.arange(4000), "keys": [np.array([1, 2, 3])] * 4000, "vals": list(values),
+                         "norm": np.linalg.norm(values, axis=1), "aux": 0.0})
+    group = pd.concat([side.assign(kind=0, other=side["id"]), side.assign(kind=1, other=None)])
+    scored, scores = [], blocked._scores
+    monkeypatch.setattr(blocked, "_scores", lambda q, c, rows, cols: scored.append(len(rows) * len(cols)) or scores(q, c, rows, cols))
+    found = blocked._group_top_k(5, True, True, 6)(group)
+    assert sum(scored) < 4000 * 4000 / 2
+    unit = values / side["norm"].to_numpy()[:, None]
+    for query in (0, 7, 3500):
+        key = np.round(unit @ unit[query], 6)
+        key[query] = -2
+        assert found.loc[found["qid"] == query, "cid"].tolist() == np.lexsort((np.arange(4000), -key))[:5].tolist()
