@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,18 @@ from pyspark.sql import functions as F
 # is left to a shuffle, where adaptive execution splits skewed partitions.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# rows that one task groups at a time
+PART_ROWS = 1_000_000
+
+
+def part_count(df: DataFrame, rows: int = PART_ROWS) -> int:
+    """How many parts of about ``rows`` rows ``df`` makes, at least one for each core.
+
+    Ratings take two or three bytes each in a file, so tasks cut by file size would hold
+    tens of millions of them.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / rows))
+
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
@@ -16,6 +30,6 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count; otherwise return ``df``
-    unchanged so the planner uses a shuffle join."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    """Hint a broadcast only after checking the row count; otherwise ask for a shuffle
+    join that looks rows up in ``df`` and doesn't sort the other, longer side."""
+    return F.broadcast(df) if is_small(df, max_rows) else df.hint("shuffle_hash")

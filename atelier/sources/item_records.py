@@ -16,9 +16,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atelier.operators.joins import part_count
 from atelier.session import reliable_checkpoint
 
 ID_KEY = "ItemID"
+LINES_PER_TASK = 20_000
 
 # Reasons for setting a line aside, in priority order: the first that applies wins.
 REJECT_REASONS = ("malformed", "no_id", "bad_id", "no_features", "bad_value", "duplicate_id")
@@ -154,7 +156,8 @@ def item_id_conflicts(parsed: ParsedItems) -> DataFrame:
 
 def read_item_lines(spark, path: str) -> DataFrame:
     """Read item record lines from a parquet table with ``line_no`` and ``line``."""
-    return spark.read.parquet(path).select("line_no", "line")
+    lines = spark.read.parquet(path).select("line_no", "line")
+    return lines.repartition(part_count(lines, LINES_PER_TASK))    # a file of few bytes holds many lines to parse
 
 
 def read_item_text(spark, path: str) -> DataFrame:

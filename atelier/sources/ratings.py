@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atelier.operators.joins import broadcast_if_small
+from atelier.operators.joins import broadcast_if_small, part_count
 
 RATING_MIN, RATING_MAX = 1, 5
+FILE_ROWS = 4_000_000     # sorted in memory
 RATING_REASONS = ("null_rating", "rating_out_of_range", "unknown_item")
 
 
@@ -23,19 +24,34 @@ def rating_reason(rating="rating", known="_known"):
             .when(~F.coalesce(F.col(known), F.lit(False)), F.lit("unknown_item")))
 
 
+def with_known(rows: DataFrame, item_ids: DataFrame) -> DataFrame:
+    """Add ``_known``: whether ``item_id`` is among the accepted ones.
+
+    These are kept as bits, 64 ids to a row. Of a catalogue numbered with few gaps they
+    can be broadcast however long it is, and no rating is moved to look up its item.
+    """
+    word = F.shiftright(F.col("item_id").cast("long"), 6)
+    bit = F.col("item_id").cast("long").bitwiseAND(F.lit(63)).cast("int")
+    words = item_ids.where("item_id is not null").groupBy(word.alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    return (rows.withColumn("_word", word).join(broadcast_if_small(words), "_word", "left")
+            .withColumn("_known", F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))).drop("_word", "_bits"))
+
+
 def classify_ratings(ratings: DataFrame, item_ids: DataFrame) -> DataFrame:
     """Add ``reason`` (null when valid). ``item_ids`` holds one row per accepted id."""
-    known = broadcast_if_small(item_ids.select("item_id").withColumn("_known", F.lit(True)))
-    return (ratings.join(known, "item_id", "left")
-            .withColumn("reason", rating_reason())
-            .drop("_known"))
+    return with_known(ratings, item_ids).withColumn("reason", rating_reason()).drop("_known")
 
 
 def valid_ratings(ratings: DataFrame, item_ids: DataFrame) -> DataFrame:
     """``user_id, item_id, rating`` of the valid rows, repeats kept."""
     ok = ratings.where(F.col("rating").between(RATING_MIN, RATING_MAX))
-    ids = broadcast_if_small(item_ids.select("item_id"))
-    return ok.join(ids, "item_id", "left_semi").select("user_id", "item_id", "rating")
+    return with_known(ok, item_ids).where("_known").select("user_id", "item_id", "rating")
+
+
+def distinct_pairs(valid: DataFrame) -> DataFrame:
+    """Each (shopper, item) pair once."""
+    return valid.select("user_id", "item_id").repartition(part_count(valid), "user_id", "item_id").distinct()
 
 
 def rating_rejects(ratings: DataFrame, item_ids: DataFrame) -> DataFrame:
@@ -50,7 +66,7 @@ def write_clustered(df: DataFrame, path: str, key: str = "user_id",
     Each file covers one range, sorted inside, so a filter on one shopper prunes
     files and row groups; a shopper with very many ratings is split over files.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), part_count(df, FILE_ROWS))
     (df.repartitionByRange(n, key, "item_id").sortWithinPartitions(key, "item_id")
      .write.mode(mode).parquet(path))
 
