@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from atelier.functions.profile import product_profile, sum_profile
 from atelier.functions.ranking import top_k
 from atelier.functions.vectors import map_dot, map_overlap
-from atelier.operators.joins import broadcast_if_small
+from atelier.operators.joins import is_small, part_count
 
 COMBINE_MODES = ("product", "sum")
+SHARES = 16
 
 
 def user_ratings(valid: DataFrame, user_id: int) -> DataFrame:
@@ -37,10 +38,22 @@ def with_new_rating(history: DataFrame, user_id: int, item_id: int, rating: int)
     return history.select("user_id", "item_id", "rating").unionByName(new)
 
 
-def weighted_history(history: DataFrame) -> DataFrame:
-    """Collapse repeats to ``user_id, item_id, rating, n`` before any join, so a
-    shopper who rates an item many times costs one row per distinct rating."""
-    return history.groupBy("user_id", "item_id", "rating").agg(F.count("*").alias("n"))
+def rated_vectors(history: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``user_id, item_id, rating, n, z`` for every rated item, in parts of bounded size.
+
+    Repeats are collapsed before any join, so a shopper who rates an item many times
+    costs one row per distinct rating. A shopper's rows lie in at most ``SHARES`` parts:
+    sums per shopper are small before they are moved, and a shopper with very many
+    ratings still doesn't fill one task.
+    """
+    parts = part_count(history)
+    place = ["user_id", "_share"]
+    rated = history.withColumn("_share", F.pmod(F.xxhash64("item_id"), F.lit(SHARES))).repartition(parts, *place).groupBy(
+        *place, "item_id", "rating").agg(F.count("*").alias("n"))
+    vec = vectors.select("item_id", "z")
+    small = is_small(vec)
+    joined = rated.join(F.broadcast(vec) if small else vec.hint("shuffle_hash"), "item_id")
+    return (joined if small else joined.repartition(parts, *place)).drop("_share")
 
 
 def profile_terms(history: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -49,9 +62,7 @@ def profile_terms(history: DataFrame, vectors: DataFrame) -> DataFrame:
     ``vectors`` is ``item_id, z`` with one row per accepted item; ratings of
     unknown items drop out in the join.
     """
-    rated = weighted_history(history)
-    vec = broadcast_if_small(vectors.select("item_id", "z"))
-    return (rated.join(vec, "item_id")
+    return (rated_vectors(history, vectors)
             .select("user_id", "item_id", "rating", "n", F.explode("z").alias("feature", "z"))
             .withColumn("term", F.col("rating").cast("double") * F.col("z")))
 

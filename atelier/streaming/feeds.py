@@ -22,9 +22,9 @@ from atelier.functions.profile import with_log_scale
 from atelier.functions.ranking import top_k_per_group
 from atelier.operators.listed import listed_top_k
 from atelier.operators.joins import broadcast_if_small
-from atelier.operators.recommend import weighted_history
+from atelier.operators.recommend import rated_vectors
 from atelier.session import finished_batches, finished_copy, written_once
-from atelier.sources.ratings import RATING_MAX, RATING_MIN, rating_reason, write_clustered
+from atelier.sources.ratings import RATING_MAX, RATING_MIN, rating_reason, with_known, write_clustered
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -104,8 +104,7 @@ def keep_events(spark: SparkSession, fresh: DataFrame, batch_id: int, out: str)
 
 
 def classify_events(events: DataFrame, item_ids: DataFrame) -> DataFrame:
-    known = broadcast_if_small(item_ids.select("item_id").withColumn("_known", F.lit(True)))
-    return events.join(known, "item_id", "left").withColumn("reason", rating_reason()).drop("_known")
+    return with_known(events, item_ids).withColumn("reason", rating_reason()).drop("_known")
 
 
 def daily_counts(events: DataFrame) -> DataFrame:
@@ -216,7 +215,7 @@ def event_recommendations(events: DataFrame, vectors: DataFrame, stored_valid: D
             F.sum(F.when(t < 0, F.col("n")).otherwise(0)).alias("negs"),
             F.sum(F.when(t != 0, F.col("n") * F.log(F.abs(t))).otherwise(0.0)).alias("log_abs"))
 
-    stored_terms = (weighted_history(hist).join(vec, "item_id")
+    stored_terms = (rated_vectors(hist, vectors)
                     .select("user_id", "n", F.explode("z").alias("feature", "z"),
                             F.col("rating").cast("double").alias("r"))
                     .withColumn("term", F.col("r") * F.col("z")))
