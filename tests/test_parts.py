@@ -8,6 +8,7 @@ from conftest import items_df, ratings_df
 
 from atelier.functions.vectors import normalized
 from atelier.operators import joins, recommend, trending
+from atelier.plans import ratings as plans
 from atelier.sources import ratings as stored
 
 RATED = [(user, item, 1 + item % 5) for user in range(20) for item in range(user, 30)] * 2
@@ -53,3 +54,12 @@ def test_ids_of_a_long_catalogue_are_broadcast_as_bits(spark, monkeypatch):
     valid = stored.valid_ratings(ratings_df(spark, [(1, i, 3) for i in asked]), known)
     assert sorted(r.item_id for r in valid.collect()) == sorted(ids)
     assert "BroadcastHashJoin" in valid._jdf.queryExecution().toString()
+
+
+
+def test_repeated_pairs_are_counted_in_one_pass(spark, monkeypatch):
+    rows = [(1, 5, 2), (1, 5, 2), (1, 5, 4), (2, 5, 3), (2, 6, 5), (2, 6, 5)]
+    monkeypatch.setattr(plans, "load_valid", lambda spark, data_dir: ratings_df(spark, rows))
+    pairs = plans.ratings_repeated_pairs(spark, "")
+    assert sorted(map(tuple, pairs.collect())) == [(1, 5, 3, 2, 2, 4), (2, 6, 2, 1, 5, 5)]
+    assert "count(distinct" not in pairs._jdf.queryExecution().optimizedPlan().toString()
