@@ -56,6 +56,15 @@ def test_ids_of_a_long_catalogue_are_broadcast_as_bits(spark, monkeypatch):
     assert "BroadcastHashJoin" in valid._jdf.queryExecution().toString()
 
 
+def test_shoppers_are_summed_up_in_many_parts(spark, monkeypatch):
+    vectors = normalized(items_df(spark, {item: {"a": item, "b": 3, "c": 1} for item in range(25)}))
+    monkeypatch.setattr(recommend, "part_count", many)
+    for combine in recommend.COMBINE_MODES:
+        rows = recommend.profiles(ratings_df(spark, RATED), vectors, combine)
+        assert rows.rdd.getNumPartitions() == MANY
+        assert {(r.user_id, r.feature): r.n_terms for r in rows.collect()} == {
+            (user, feature): 2 * (25 - user) for user in range(20) for feature in "abc"}
+
 
 def test_repeated_pairs_are_counted_in_one_pass(spark, monkeypatch):
     rows = [(1, 5, 2), (1, 5, 2), (1, 5, 4), (2, 5, 3), (2, 6, 5), (2, 6, 5)]
