@@ -10,6 +10,7 @@ from atelier.functions.vectors import normalized
 from atelier.operators import joins, recommend, trending
 from atelier.plans import ratings as plans
 from atelier.sources import ratings as stored
+from atelier.streaming import feeds
 
 RATED = [(user, item, 1 + item % 5) for user in range(20) for item in range(user, 30)] * 2
 MANY = 37
@@ -72,3 +73,16 @@ def test_repeated_pairs_are_counted_in_one_pass(spark, monkeypatch):
     pairs = plans.ratings_repeated_pairs(spark, "")
     assert sorted(map(tuple, pairs.collect())) == [(1, 5, 3, 2, 2, 4), (2, 6, 2, 1, 5, 5)]
     assert "count(distinct" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
+
+def test_events_share_the_profile_of_their_shopper(spark, monkeypatch):
+    asked = []
+    search = feeds.listed_top_k
+    monkeypatch.setattr(feeds, "listed_top_k", lambda queries, *args, **more: asked.append(queries) or search(queries, *args, **more))
+    vectors = normalized(items_df(spark, {item: {"a": item, "b": 3, "c": 1} for item in range(25)}))
+    events = spark.createDataFrame([(1, 7, 20, 5), (2, 7, 99, 5), (3, 8, 99, 5), (4, 8, 20, 1)],
+                                   "event_id long, user_id long, item_id long, rating int")
+    best = feeds.event_recommendations(events, vectors, ratings_df(spark, [(7, 10, 2)]), 1)
+    assert {r.event_id: r.item_id for r in best.collect()} == {1: 24, 2: 24, 4: 24}
+    assert "keys=[event_id" not in asked[0]._jdf.queryExecution().executedPlan().toString()
