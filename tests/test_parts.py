@@ -9,6 +9,7 @@ from conftest import items_df, ratings_df
 from atelier.functions.vectors import normalized
 from atelier.operators import joins, recommend, trending
 from atelier.plans import ratings as plans
+from atelier.plans import tables
 from atelier.sources import ratings as stored
 from atelier.streaming import feeds
 
@@ -75,6 +76,12 @@ def test_repeated_pairs_are_counted_in_one_pass(spark, monkeypatch):
     assert "count(distinct" not in pairs._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_sums_are_not_searched_for_in_one_list(spark, monkeypatch):
+    monkeypatch.setattr(tables, "listed_top_k", None)
+    items = items_df(spark, {item: {"a": item, "b": 3, "c": 1} for item in range(25)})
+    best = tables.recommendations(items, ratings_df(spark, [(1, 20, 5), (1, 20, 5)]), 2, combine="sum")
+    assert [r.item_id for r in best.orderBy("rank").collect()] == [24, 23]
+
 
 def test_events_share_the_profile_of_their_shopper(spark, monkeypatch):
     asked = []
