@@ -93,3 +93,20 @@ def test_events_share_the_profile_of_their_shopper(spark, monkeypatch):
     best = feeds.event_recommendations(events, vectors, ratings_df(spark, [(7, 10, 2)]), 1)
     assert {r.event_id: r.item_id for r in best.collect()} == {1: 24, 2: 24, 4: 24}
     assert "keys=[event_id" not in asked[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_history_lengths_are_counted_where_a_shopper_lies(spark, monkeypatch):
+    # made-up ratings: shopper 1 has very many, an unknown item and one out of range
+    rows = [(1, item, 3) for item in range(3000)] * 2 + [(1, 9999, 3), (1, 5, 9), (2, 4, 1), (3, 4, 0)]
+    items = items_df(spark, {item: {"a": 1} for item in range(3000)})
+    monkeypatch.setattr(plans, "accepted_items", lambda spark, data_dir: type("Parsed", (), {"items": items}))
+    monkeypatch.setattr(plans, "read_table", lambda *args: ratings_df(spark, rows))
+    monkeypatch.setattr(plans, "part_count", many)
+    shares = []
+    deal = plans.with_share
+    monkeypatch.setattr(plans, "with_share", lambda df: shares.append(deal(df, 500)) or shares[0])
+    lengths = plans.user_history_lengths(spark, "")
+    assert lengths.rdd.getNumPartitions() == MANY
+    assert sorted(map(tuple, lengths.collect())) == [(1, 6002, 6000, 3000), (2, 1, 1, 1), (3, 1, 0, 0)]
+    assert {r.user_id: r.n > 1 for r in shares[0].groupBy("user_id").agg(
+        stored.F.count_distinct("_share").alias("n")).collect()} == {1: True, 2: False, 3: False}
