@@ -95,6 +95,18 @@ def test_events_share_the_profile_of_their_shopper(spark, monkeypatch):
     assert "keys=[event_id" not in asked[0]._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_long_catalogue_is_broadcast_in_pieces(spark, monkeypatch):
+    vectors = normalized(items_df(spark, {item: {"a": item, "b": 3, "c": 1} for item in range(25)}))
+    rows = lambda df: {(r.user_id, r.feature): (r.n_terms, r.sign, round(r.log_abs, 9)) for r in df.collect()}
+    whole = rows(recommend.profiles(ratings_df(spark, RATED), vectors))
+    asked = []
+    broadcast = recommend.is_small
+    monkeypatch.setattr(recommend, "is_small", lambda df: asked.append(df.count()) or broadcast(df))
+    monkeypatch.setattr(recommend, "PIECE_ITEMS", 6)
+    assert rows(recommend.profiles(ratings_df(spark, RATED), vectors)) == whole
+    assert len(asked) == 5 and sum(asked) == 25
+
+
 def test_history_lengths_are_counted_where_a_shopper_lies(spark, monkeypatch):
     # made-up ratings: shopper 1 has very many, an unknown item and one out of range
     rows = [(1, item, 3) for item in range(3000)] * 2 + [(1, 9999, 3), (1, 5, 9), (2, 4, 1), (3, 4, 0)]
