@@ -122,3 +122,14 @@ def test_history_lengths_are_counted_where_a_shopper_lies(spark, monkeypatch):
     assert sorted(map(tuple, lengths.collect())) == [(1, 6002, 6000, 3000), (2, 1, 1, 1), (3, 1, 0, 0)]
     assert {r.user_id: r.n > 1 for r in shares[0].groupBy("user_id").agg(
         stored.F.count_distinct("_share").alias("n")).collect()} == {1: True, 2: False, 3: False}
+
+
+def test_mean_scaled_recommendations_from_a_catalogue_in_pieces(spark, monkeypatch):
+    items = items_df(spark, {item: {"a": item, "b": 3, "c": 1} for item in range(40)})
+    rows = lambda: sorted((r.user_id, r["rank"], r.item_id, round(r.score, 9), round(r.log_scale, 9)) for r in tables.recommendations(
+        items, ratings_df(spark, RATED), 3, normalize="mean_scale").collect())
+    whole, sizes = rows(), []
+    monkeypatch.setattr(recommend, "PIECE_ITEMS", 15)
+    monkeypatch.setattr(recommend, "is_small", lambda df: sizes.append(df.count()) or True)
+    assert rows() == whole and len(whole) == 60
+    assert len(sizes) == 3 and sum(sizes) == 40
