@@ -131,3 +131,18 @@ def test_a_block_of_queries_is_scored_against_near_candidates_only(monkeypatch):
         key = np.round(unit @ unit[query], 6)
         key[query] = -2
         assert found.loc[found["qid"] == query, "cid"].tolist() == np.lexsort((np.arange(4000), -key))[:5].tolist()
+
+
+def test_queries_that_were_elsewhere_get_only_what_comes_before_their_last_place():
+    from atelier.operators import blocked
+    draw = np.random.default_rng(6)
+    values = draw.normal(size=(600, 3))
+    side = pd.DataFrame({"id": np.arange(600), "keys": [np.array([1, 2, 3])] * 600, "vals": list(values),
+                         "norm": np.linalg.norm(values, axis=1), "aux": 0.0})
+    unit = values / side["norm"].to_numpy()[:, None]
+    scores = unit @ unit.T
+    np.fill_diagonal(scores, -2)
+    third = np.argsort(-scores, axis=1)[:, 2]
+    asked = side.assign(kind=0, other=side["id"], last_score=scores[np.arange(600), third], last_id=third)
+    found = blocked._group_top_k(5, True, True, 6)(pd.concat([asked, side.assign(kind=1, other=None)]))
+    assert found.groupby("qid")["cid"].agg(list).tolist() == np.argsort(-scores, axis=1)[:, :2].tolist()
